@@ -57,25 +57,28 @@ def _step(ts: Column, step_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(step_seconds * 1_000_000)).cast("bigint")
 
 
-def watermarks(wire: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
-               out_of_order_seconds: int = OUT_OF_ORDER_SECONDS, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """Watermark per ingest step: one row per step with arrivals.
-
-    Columns step, watermark. watermark is what records arriving in that step
-    see: the greatest value reached at the last arrival of an earlier step,
-    where the value at an instant is the minimum, over partitions with a
-    record in the preceding idle_seconds, of their greatest usable event time,
-    less out_of_order_seconds. An active partition with no usable event time
-    yet holds it back. NULL until a watermark exists; it never decreases.
-
-    Works on a summary of one row per (topic, partition, step), never on the
-    records themselves.
-    """
-    summary = (
+def step_summary(wire: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS) -> DataFrame:
+    """One row per (topic, partition, step): greatest usable event time and last arrival."""
+    return (
         wire.select("topic", "partition_id", "ingested_at", "usable_event_time", _step(F.col("ingested_at"), step_seconds).alias("step"))
         .groupBy("topic", "partition_id", "step")
         .agg(F.max("usable_event_time").alias("step_max_et"), F.max("ingested_at").alias("last_at"))
     )
+
+
+def partition_state(summary: DataFrame) -> DataFrame:
+    """Per partition: greatest usable event time and last arrival so far."""
+    return summary.groupBy("topic", "partition_id").agg(
+        F.max("step_max_et").alias("run_max_et"), F.max("last_at").alias("last_at")
+    )
+
+
+def watermark_candidates(summary: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
+                         out_of_order_seconds: int = OUT_OF_ORDER_SECONDS, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Candidate watermark at the last arrival of each step: the minimum, over
+    partitions with a record in the preceding idle_seconds, of their greatest
+    usable event time so far, less out_of_order_seconds. An active partition
+    with no usable event time yet holds it back (NULL)."""
     per_partition = Window.partitionBy("topic", "partition_id").orderBy("step")
     running = summary.select(
         "step", "last_at",
@@ -89,10 +92,33 @@ def watermarks(wire: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
     active = covering.join(instants, "step").filter(
         F.col("last_at") >= F.col("instant") - F.make_dt_interval(secs=F.lit(idle_seconds))
     )
-    candidates = active.groupBy("step").agg(
+    return active.groupBy("step").agg(
         F.when(F.count_if(F.col("run_max_et").isNull()) == 0, F.min("run_max_et")).alias("min_et")
     ).select("step", (F.col("min_et") - F.make_dt_interval(secs=F.lit(out_of_order_seconds))).alias("candidate"))
-    return max_before(candidates, "step", "candidate", "watermark").select("step", "watermark")
+
+
+def watermarks(wire: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS, seed: DataFrame | None = None) -> DataFrame:
+    """Watermark per ingest step: one row per step with arrivals.
+
+    Columns step, watermark. watermark is what records arriving in that step
+    see: the greatest candidate reached at the last arrival of an earlier
+    step (see watermark_candidates). NULL until a watermark exists; it never
+    decreases. seed carries the partition state of earlier input (topic,
+    partition_id, run_max_et, last_at), as a stream does between micro-batches.
+
+    Works on a summary of one row per (topic, partition, step), never on the
+    records themselves.
+    """
+    summary = step_summary(wire, step_seconds)
+    if seed is not None:
+        seeded = seed.select(
+            "topic", "partition_id", _step(F.col("last_at"), step_seconds).alias("step"),
+            F.col("run_max_et").alias("step_max_et"), "last_at",
+        )
+        summary = summary.unionByName(seeded).groupBy("topic", "partition_id", "step").agg(
+            F.max("step_max_et").alias("step_max_et"), F.max("last_at").alias("last_at")
+        )
+    return max_before(watermark_candidates(summary, step_seconds), "step", "candidate", "watermark").select("step", "watermark")
 
 
 def first_arrivals(valid: DataFrame) -> DataFrame:
@@ -102,16 +128,50 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     return valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def with_watermark(rows: DataFrame, marks: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
+                   broadcast_marks: bool = True, floor: Column | None = None) -> DataFrame:
+    """Attach the watermark each row saw at its arrival; floor is the value
+    reached by earlier input (a stream's previous micro-batches)."""
+    m = F.broadcast(marks) if broadcast_marks else marks
+    joined = rows.withColumn("step", _step(F.col("ingested_at"), step_seconds)).join(m, "step", "left").drop("step")
+    if floor is not None:
+        joined = joined.withColumn("watermark", F.greatest(F.col("watermark"), floor))
+    return joined
+
+
 def classify_late(kept: DataFrame, marks: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
-                  allowed_lateness_seconds: int = ALLOWED_LATENESS_SECONDS, broadcast_marks: bool = True) -> DataFrame:
+                  allowed_lateness_seconds: int = ALLOWED_LATENESS_SECONDS, broadcast_marks: bool = True,
+                  floor: Column | None = None, keep_watermark: bool = False) -> DataFrame:
     """Flag kept facts whose event time is older than watermark - lateness.
 
     Never late before a watermark exists. Late facts are kept, only flagged.
     """
-    m = F.broadcast(marks) if broadcast_marks else marks
-    joined = kept.withColumn("step", _step(F.col("ingested_at"), step_seconds)).join(m, "step", "left")
+    joined = with_watermark(kept, marks, step_seconds, broadcast_marks, floor)
     late = F.col("event_time") < F.col("watermark") - F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
-    return joined.withColumn("excessively_late", F.coalesce(late, F.lit(False))).drop("step", "watermark")
+    flagged = joined.withColumn("excessively_late", F.coalesce(late, F.lit(False)))
+    return flagged if keep_watermark else flagged.drop("watermark")
+
+
+WINDOW_COUNT_SECONDS = 10
+
+
+def window_increments(flagged: DataFrame, width_seconds: int = WINDOW_COUNT_SECONDS,
+                      allowed_lateness_seconds: int = ALLOWED_LATENESS_SECONDS) -> DataFrame:
+    """On-time server samples counted per server and event-time window.
+
+    A sample counts while its window is open: the watermark it saw at arrival
+    had not passed window_end + allowed lateness. flagged needs the
+    watermark column (classify_late with keep_watermark).
+    """
+    samples = flagged.filter((F.col("event_type") == "server_sample") & ~F.col("excessively_late"))
+    window_end = F.timestamp_micros(
+        F.unix_micros("event_time") - F.pmod(F.unix_micros("event_time"), F.lit(width_seconds * 1_000_000))
+        + F.lit(width_seconds * 1_000_000)
+    )
+    open_ = F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end") + F.make_dt_interval(secs=F.lit(allowed_lateness_seconds)))
+    return samples.withColumn("window_end", window_end).filter(open_).groupBy(
+        "namespace", "run_id", "server_id", "window_end"
+    ).agg(F.count("*").alias("sample_count"))
 
 
 @dataclass

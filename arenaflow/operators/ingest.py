@@ -45,12 +45,13 @@ ARRIVAL_ORDER = ["ingested_at", "topic", "partition_id", "kafka_offset"]
 def checked_wire(records: DataFrame) -> DataFrame:
     """Decode and validate: wire rows with reason, usable event time and, for
     valid rows, the typed envelope and payload. One map-only pass."""
-    doc = V.with_document(decode_wire(records))
-    doc = doc.withColumn("reason", V.reason(doc)).withColumn("usable_event_time", V.usable_event_time(doc))
-    typed = V.extract_event(doc)
-    cols = [*["namespace", "topic", "partition_id", "kafka_offset", "body", "ingested_at", "reason", "usable_event_time"]]
-    event_cols = ["run_id", "event_id", *EVENT_COLUMNS]
-    return typed.select(*cols, *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in event_cols])
+    doc = V.with_reason(V.with_document(decode_wire(records)))
+    wire_cols = ["namespace", "topic", "partition_id", "kafka_offset", "body", "ingested_at", "reason"]
+    valid = F.col("reason").isNull()
+    return doc.select(
+        *wire_cols, V.usable_event_time().alias("usable_event_time"),
+        *[F.when(valid, expr).alias(name) for name, expr in V.event_fields().items()],
+    )
 
 
 def _step(ts: Column, step_seconds: int) -> Column:

@@ -13,8 +13,12 @@ from arenaflow.functions.clock import seconds_between
 from arenaflow.functions.json import labels_text
 
 METRIC_KEY = ["sampled_at", "metric", "labels_text"]
-RECENT = F.make_dt_interval(hours=F.lit(1))
-RETENTION = F.make_dt_interval(hours=F.lit(6))
+RECENT_HOURS = 1
+RETENTION_HOURS = 6
+
+
+def _hours(n: int) -> Column:
+    return F.make_dt_interval(hours=F.lit(n))
 
 
 def finite(value: Column) -> Column:
@@ -41,7 +45,7 @@ def with_labels_text(metrics: DataFrame) -> DataFrame:
 
 def recent_metrics(metrics: DataFrame, as_of: Column) -> DataFrame:
     """Samples of the last hour: sampled_at in (as_of - 1 hour, as_of]."""
-    return metrics.filter((F.col("sampled_at") > as_of - RECENT) & (F.col("sampled_at") <= as_of)).select(
+    return metrics.filter((F.col("sampled_at") > as_of - _hours(RECENT_HOURS)) & (F.col("sampled_at") <= as_of)).select(
         "sampled_at", "metric", "labels", "value", as_of.alias("mart_updated_at")
     )
 
@@ -55,7 +59,7 @@ def latest_metrics(recent: DataFrame) -> DataFrame:
 
 def expire_metrics(metrics: DataFrame, as_of: Column) -> DataFrame:
     """Samples at most six hours old; one exactly six hours old stays."""
-    return metrics.filter(F.col("sampled_at") >= as_of - RETENTION)
+    return metrics.filter(F.col("sampled_at") >= as_of - _hours(RETENTION_HOURS))
 
 
 def counter_rate(metrics: DataFrame, metric: str = "producer_deliveries", span_seconds: int = 60) -> DataFrame:

@@ -1,8 +1,12 @@
 """Record validation as column expressions over wire rows.
 
-Each rule yields a reason code or NULL; the first failing rule in contract
-order is the record's reason. Everything here is a built-in expression, so a
-wire table is validated inside whole-stage code generation with no Python.
+Each body is parsed once to VARIANT. Its JSON type signature
+(schema_of_variant: keys sorted, one type per value) is matched against a
+pattern generated from the contract's rule table for the record's event
+type, which checks every key, every JSON type and that no other key exists.
+All fields are then extracted in one typed struct, so ranges, sizes and the
+payload rules are plain comparisons. The first failing rule in contract
+order is the record's reason code; everything stays in built-in expressions.
 """
 
 from __future__ import annotations
@@ -12,41 +16,80 @@ from pyspark.sql import functions as F
 
 from arenaflow import contract as C
 from arenaflow.contract import Field
-from arenaflow.functions import json as J
-
-
-def _field_ok(v: Column, f: Field) -> Column:
-    """v (a VARIANT, SQL NULL when absent) satisfies the rule of field f."""
-    if f.kind in ("string", "nonempty"):
-        ok = J.is_string(v)
-        if f.kind == "nonempty":
-            ok = ok & (F.length(J.as_string(v)) >= 1)
-        return ok
-    if f.kind == "bool":
-        return J.is_bool(v)
-    if f.kind == "object":
-        return J.is_object(v)
-    if f.kind == "const_true":
-        return J.is_bool(v) & (F.try_variant_get(v, "$", "boolean") == F.lit(True))
-    if f.kind in ("int", "const_int"):
-        return J.is_int(v) & _bounds(J.as_long(v), f)
-    if f.kind == "number":
-        return J.is_number(v) & _bounds(J.as_double(v), f)
-    if f.kind in ("strings", "numbers", "outcomes"):
-        arr = J.as_array(v)
-        ok = J.is_array(v)
-        if f.min_items is not None:
-            ok = ok & (F.size(arr) >= f.min_items)
-        if f.max_items is not None:
-            ok = ok & (F.size(arr) <= f.max_items)
-        if f.kind == "strings":
-            elem = J.is_string
-        elif f.kind == "numbers":
-            elem = J.is_number
+
+# JSON type names in a variant signature.
+_INT = r"(?:TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))"
+_NUM = r"(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
+_KIND_PATTERN = {
+    "string": "STRING",
+    "nonempty": "STRING",
+    "bool": "BOOLEAN",
+    "const_true": "BOOLEAN",
+    "int": _INT,
+    "const_int": _INT,
+    "number": _NUM,
+    "strings": "ARRAY<STRING>",
+    "numbers": f"ARRAY<{_NUM}>",
+}
+_KIND_DDL = {
+    "string": "STRING", "nonempty": "STRING", "bool": "BOOLEAN", "const_true": "BOOLEAN", "int": "BIGINT",
+    "const_int": "BIGINT", "number": "DOUBLE", "strings": "ARRAY<STRING>", "numbers": "ARRAY<DOUBLE>",
+}
+
+
+def _object_pattern(entries: list[tuple[str, str, bool]]) -> str:
+    """Signature pattern of an object with exactly these (key, type, optional) entries."""
+    out = ""
+    for key, pattern, optional in sorted(entries):
+        if optional:
+            if not out:
+                raise ValueError("an optional key cannot sort first")
+            out += f"(?:, {key}: {pattern})?"
         else:
-            elem = _outcome_ok
-        return ok & F.forall(arr, elem)
-    raise ValueError(f"unknown field kind {f.kind}")
+            out += (", " if out else "") + f"{key}: {pattern}"
+    return f"OBJECT<{out}>"
+
+
+def _field_pattern(f: Field) -> str:
+    if f.kind == "outcomes":
+        inner = _object_pattern([(o.name, _KIND_PATTERN[o.kind], False) for o in C.OUTCOME_FIELDS])
+        return f"ARRAY<{inner}>"
+    return _KIND_PATTERN[f.kind]
+
+
+def signature_pattern(event_type: str) -> str:
+    """Anchored pattern of every valid document signature of an event type."""
+    payload = _object_pattern([(f.name, _field_pattern(f), False) for f in C.PAYLOAD_FIELDS[event_type]])
+    entries = [(f.name, payload if f.name == "payload" else _field_pattern(f), False) for f in C.ENVELOPE_FIELDS]
+    if event_type in C.PLAYER_REQUIRED:
+        entries.append(("player_id", "STRING", False))
+    else:
+        entries.append(("player_id", "(?:STRING|VOID)", True))
+    return r"\A" + _object_pattern(entries) + r"\z"
+
+
+def _payload_union() -> dict[str, Field]:
+    fields: dict[str, Field] = {}
+    for group in C.PAYLOAD_FIELDS.values():
+        for f in group:
+            fields.setdefault(f.name, f)
+    return fields
+
+
+def _check_ddl() -> str:
+    """Struct type extracting every envelope and payload field for checking."""
+    payload = []
+    for name, f in _payload_union().items():
+        if f.kind == "outcomes":
+            ddl = "ARRAY<STRUCT<" + ", ".join(f"{o.name}: {_KIND_DDL[o.kind]}" for o in C.OUTCOME_FIELDS) + ">>"
+        else:
+            ddl = _KIND_DDL[f.kind]
+        payload.append(f"{name}: {ddl}")
+    env = [f"{f.name}: {_KIND_DDL[f.kind]}" for f in C.ENVELOPE_FIELDS if f.name != "payload"]
+    return "STRUCT<" + ", ".join(env + ["player_id: STRING", "payload: STRUCT<" + ", ".join(payload) + ">"]) + ">"
+
+
+CHECK_DDL = _check_ddl()
 
 
 def _bounds(x: Column, f: Field) -> Column:
@@ -58,45 +101,50 @@ def _bounds(x: Column, f: Field) -> Column:
     return ok
 
 
-def _outcome_ok(e: Column) -> Column:
-    ok = J.has_exactly_keys(e, [f.name for f in C.OUTCOME_FIELDS])
-    for f in C.OUTCOME_FIELDS:
-        ok = ok & _field_ok(J.get(e, f"$.{f.name}"), f)
-    return ok
-
-
-def _all(preds: list[Column]) -> Column:
-    out = F.lit(True)
-    for p in preds:
-        out = out & p
-    return out
+def _value_ok(x: Column, f: Field) -> Column:
+    """Ranges, sizes and constants of one field whose JSON type already matched."""
+    if f.kind in ("string", "bool"):
+        return x.isNotNull()
+    if f.kind == "nonempty":
+        return F.length(x) >= 1
+    if f.kind == "const_true":
+        return x == F.lit(True)
+    if f.kind in ("int", "const_int", "number"):
+        return _bounds(x, f)
+    if f.kind in ("strings", "numbers", "outcomes"):
+        ok = x.isNotNull()
+        if f.min_items is not None:
+            ok = ok & (F.size(x) >= f.min_items)
+        if f.max_items is not None:
+            ok = ok & (F.size(x) <= f.max_items)
+        if f.kind == "outcomes":
+            for o in C.OUTCOME_FIELDS:
+                values = x.getField(o.name)
+                ok = ok & (F.size(F.array_compact(values)) == F.size(x))
+                if o.low is not None:
+                    ok = ok & (F.array_min(values) >= F.lit(o.low))
+                if o.high is not None:
+                    ok = ok & (F.array_max(values) <= F.lit(o.high))
+            return ok
+        return ok & (F.size(F.array_compact(x)) == F.size(x))
+    raise ValueError(f"unknown field kind {f.kind}")
 
 
-def schema_ok(v: Column) -> Column:
-    """The document satisfies the version-1 contract (types, ranges, sizes, keys)."""
-    env_names = [f.name for f in C.ENVELOPE_FIELDS]
-    allowed = F.array(*[F.lit(n) for n in env_names + list(C.OPTIONAL_ENVELOPE_FIELDS)])
-    required = F.array(*[F.lit(n) for n in env_names])
-    top_keys = J.keys(v)
-    envelope = (
-        J.is_object(v)
-        & (F.size(F.array_except(top_keys, allowed)) == 0)
-        & (F.size(F.array_intersect(top_keys, required)) == len(env_names))
-        & _all([_field_ok(J.get(v, f"$.{f.name}"), f) for f in C.ENVELOPE_FIELDS])
-    )
-    event_type = F.try_variant_get(v, "$.event_type", "string")
-    player = J.get(v, "$.player_id")
-    payload = J.get(v, "$.payload")
+def schema_ok(sig: Column, e: Column) -> Column:
+    """The document satisfies the version-1 contract: keys, JSON types,
+    ranges, sizes and constants. sig is its signature, e its CHECK_DDL struct."""
+    etype = e.getField("event_type")
+    envelope = F.lit(True)
+    for f in C.ENVELOPE_FIELDS:
+        if f.name not in ("payload", "event_type"):
+            envelope = envelope & _value_ok(e.getField(f.name), f)
     by_type = None
     for name, fields in C.PAYLOAD_FIELDS.items():
-        player_ok = J.is_string(player) if name in C.PLAYER_REQUIRED else (player.isNull() | J.is_null(player) | J.is_string(player))
-        pred = (
-            player_ok
-            & J.has_exactly_keys(payload, [f.name for f in fields])
-            & _all([_field_ok(J.get(payload, f"$.{f.name}"), f) for f in fields])
-        )
-        by_type = (F.when(event_type == name, pred) if by_type is None else by_type.when(event_type == name, pred))
-    return F.coalesce(envelope & by_type.otherwise(F.lit(False)), F.lit(False))
+        pred = sig.rlike(signature_pattern(name))
+        for f in fields:
+            pred = pred & _value_ok(e.getField("payload").getField(f.name), f)
+        by_type = F.when(etype == name, pred) if by_type is None else by_type.when(etype == name, pred)
+    return F.coalesce(by_type.otherwise(F.lit(False)) & envelope, F.lit(False))
 
 
 def _instant_ok(text: Column) -> Column:
@@ -120,75 +168,62 @@ def _fails(pred_ok: Column) -> Column:
     return ~F.coalesce(pred_ok, F.lit(False))
 
 
-def reason(wire: DataFrame) -> Column:
-    """Reason code of the first failing rule for a wire row, NULL when valid.
+def reason(sig: Column, e: Column) -> Column:
+    """Reason code of the first failing rule, NULL when the record is valid.
 
-    Expects the columns namespace, body, topic, ingested_at and a parsed
-    VARIANT column _doc (see with_document).
+    Needs the wire columns namespace, body, topic and ingested_at; sig is the
+    document's type signature (NULL when the body is not one JSON value) and
+    e its fields as a CHECK_DDL struct.
     """
-    v = F.col("_doc")
-    etype = F.try_variant_get(v, "$.event_type", "string")
-    p = "$.payload"
-
-    def pl_long(name: str) -> Column:
-        return F.try_variant_get(v, f"{p}.{name}", "bigint")
-
+    etype = e.getField("event_type")
+    p = e.getField("payload")
     body_units = F.octet_length(F.encode(F.col("body"), "UTF-16BE")) / 2
 
-    # match_finished: outcomes and manifest arithmetic.
-    outcomes = F.try_variant_get(v, f"{p}.outcomes", "array<struct<player_id:string,kills:bigint,placement:bigint>>")
+    outcomes = p.getField("outcomes")
     n = F.size(outcomes)
-    placements = F.transform(outcomes, lambda o: o["placement"])
-    players = F.transform(outcomes, lambda o: o["player_id"])
+    placements = outcomes.getField("placement")
+    players = outcomes.getField("player_id")
     outcomes_ok = (
-        ~F.exists(placements, lambda x: x > n)
+        (F.array_max(placements) <= n)
         & (F.size(F.array_distinct(placements)) == n)
         & (F.size(F.array_distinct(players)) == n)
     )
-    kills = F.aggregate(outcomes, F.lit(0).cast("bigint"), lambda acc, o: acc + o["kills"])
-    ids = F.try_variant_get(v, f"{p}.expected_event_ids", "array<string>")
+    kills = F.aggregate(outcomes.getField("kills"), F.lit(0).cast("bigint"), lambda acc, k: acc + k)
+    ids = p.getField("expected_event_ids")
     n_ids = F.size(F.array_distinct(ids))
     manifest_ok = (
         (kills == n - 1)
         & (n_ids == F.size(ids))
-        & (n_ids == pl_long("expected_gameplay_count"))
-        & (n_ids == pl_long("gameplay_sequence_max"))
+        & (n_ids == p.getField("expected_gameplay_count"))
+        & (n_ids == p.getField("gameplay_sequence_max"))
     )
-    latencies = F.try_variant_get(v, f"{p}.latency_ms", "array<double>")
-    event_time = F.try_variant_get(v, "$.event_time", "string")
-    emitted_at = F.try_variant_get(v, "$.emitted_at", "string")
+    event_time = e.getField("event_time")
+    emitted_at = e.getField("emitted_at")
     ingest_ms = F.unix_millis(F.col("ingested_at"))
 
     def ahead(t: Column) -> Column:
         return F.unix_millis(F.try_to_timestamp(t)) > ingest_ms + C.MAX_CLOCK_AHEAD_MS
 
-    is_session = etype.isin(*C.SESSION_TYPES)
-
+    identity = e.getField("run_id").rlike(C.IDENTITY_PATTERN) & e.getField("event_id").rlike(C.IDENTITY_PATTERN)
     return (
         F.when(_fails(F.col("namespace").rlike(C.NAMESPACE_PATTERN)), F.lit("invalid_namespace"))
         .when(body_units > C.MAX_BODY_UNITS, F.lit("too_large"))
-        .when(v.isNull(), F.lit("malformed_json"))
-        .when(~schema_ok(v), F.lit("schema"))
-        .when(
-            _fails(
-                F.try_variant_get(v, "$.run_id", "string").rlike(C.IDENTITY_PATTERN)
-                & F.try_variant_get(v, "$.event_id", "string").rlike(C.IDENTITY_PATTERN)
-            ),
-            F.lit("invalid_identity"),
-        )
+        .when(sig.isNull(), F.lit("malformed_json"))
+        .when(~schema_ok(sig, e), F.lit("schema"))
+        .when(_fails(identity), F.lit("invalid_identity"))
         .when(_fails(expected_topic(etype) == F.col("topic")), F.lit("wrong_topic"))
         .when(
-            (etype == "damage_dealt") & _fails(pl_long("health_before") - pl_long("damage") == pl_long("health_after")),
+            (etype == "damage_dealt")
+            & _fails(p.getField("health_before") - p.getField("damage") == p.getField("health_after")),
             F.lit("inconsistent_health"),
         )
         .when(
-            (etype == "server_sample") & _fails(pl_long("packets_lost") <= pl_long("packets_sent")),
+            (etype == "server_sample") & _fails(p.getField("packets_lost") <= p.getField("packets_sent")),
             F.lit("invalid_packet_counts"),
         )
-        .when((etype == "server_sample") & F.exists(latencies, lambda x: x < 0), F.lit("negative_latency"))
+        .when((etype == "server_sample") & (F.array_min(p.getField("latency_ms")) < 0), F.lit("negative_latency"))
         .when(
-            is_session
-            & _fails(F.try_variant_get(v, f"{p}.connected", "boolean") == (etype != "player_disconnected")),
+            etype.isin(*C.SESSION_TYPES) & _fails(p.getField("connected") == (etype != "player_disconnected")),
             F.lit("invalid_session_transition"),
         )
         .when((etype == "match_finished") & _fails(outcomes_ok), F.lit("invalid_outcomes"))
@@ -199,45 +234,77 @@ def reason(wire: DataFrame) -> Column:
 
 
 def with_document(wire: DataFrame) -> DataFrame:
-    """Add _doc, the body parsed once as VARIANT (NULL when not one JSON value).
+    """Add _sig (type signature) and _e (typed fields) of the body.
 
-    Bodies over the size limit are still parsed: their event time may advance
-    the watermark even though the record is rejected.
+    A body must hold exactly one JSON value: syntax errors and repeated keys
+    give NULL, and so does trailing text after a top-level object or array
+    (the last non-blank character must close it). Bodies over the size limit
+    are still parsed: their event time may advance the watermark although
+    the record is rejected.
     """
-    return wire.withColumn("_doc", J.parse(F.col("body")))
-
-
-def with_reason(wire: DataFrame) -> DataFrame:
-    """Wire rows with their document and reason (NULL for valid records)."""
-    doc = wire if "_doc" in wire.columns else with_document(wire)
-    return doc.withColumn("reason", reason(doc))
-
-
-def extract_event(doc: DataFrame) -> DataFrame:
-    """Typed envelope columns and payload struct from a valid record's _doc."""
-    v = F.col("_doc")
-
-    def s(name: str) -> Column:
-        return F.try_variant_get(v, f"$.{name}", "string")
-
-    return doc.select(
-        "*",
-        s("run_id").alias("run_id"),
-        s("event_id").alias("event_id"),
-        s("event_type").alias("event_type"),
-        s("match_id").alias("match_id"),
-        s("server_id").alias("server_id"),
-        s("player_id").alias("player_id"),
-        F.try_variant_get(v, "$.sequence", "bigint").alias("sequence"),
-        F.try_to_timestamp(s("event_time")).alias("event_time"),
-        F.try_to_timestamp(s("emitted_at")).alias("emitted_at"),
-        F.try_variant_get(v, "$.payload", f"struct<{C.PAYLOAD_DDL}>").alias("payload"),
+    parsed = wire.withColumn("_v", F.try_parse_json(F.col("body"))).withColumn("_sig0", F.schema_of_variant("_v"))
+    tail = F.substring(F.rtrim(F.col("body")), -1, 1)
+    closes = (
+        F.when(F.col("_sig0").startswith("OBJECT<"), tail == "}")
+        .when(F.col("_sig0").startswith("ARRAY<"), tail == "]")
+        .otherwise(F.lit(True))
     )
+    whole = parsed.withColumn("_sig", F.when(closes, F.col("_sig0")))
+    return whole.withColumn(
+        "_e", F.when(F.col("_sig").startswith("OBJECT<"), F.try_variant_get(F.col("_v"), "$", CHECK_DDL))
+    ).drop("_v", "_sig0")
+
 
+def with_reason(doc: DataFrame) -> DataFrame:
+    return doc.withColumn("reason", reason(F.col("_sig"), F.col("_e")))
 
-def usable_event_time(doc: DataFrame) -> Column:
+
+def usable_event_time() -> Column:
     """Event time that may advance the watermark: an instant with zone at most
-    30 s after ingest, from any JSON body, valid or not; else NULL."""
-    et = parse_instant(F.try_variant_get(F.col("_doc"), "$.event_time", "string"))
+    30 s after ingest, from any JSON object body, valid or not; else NULL."""
+    et = parse_instant(F.col("_e").getField("event_time"))
     ok = F.unix_millis(et) <= F.unix_millis(F.col("ingested_at")) + C.MAX_CLOCK_AHEAD_MS
     return F.when(ok, et)
+
+
+def _int(x: Column) -> Column:
+    return x.cast("int")
+
+
+def typed_payload(p: Column) -> Column:
+    """The checked payload in the facts' payload type (PAYLOAD_DDL)."""
+    outcomes = p.getField("outcomes").cast("array<struct<player_id: string, kills: int, damage: int, placement: int>>")
+    cols = {
+        "players": p.getField("players"), "region": p.getField("region"), "map": p.getField("map"),
+        "duration_seconds": _int(p.getField("duration_seconds")), "alive": _int(p.getField("alive")),
+        "phase": _int(p.getField("phase")), "radius_m": p.getField("radius_m"), "outcomes": outcomes,
+        "expected_gameplay_count": _int(p.getField("expected_gameplay_count")),
+        "gameplay_sequence_max": _int(p.getField("gameplay_sequence_max")),
+        "expected_event_ids": p.getField("expected_event_ids"), "victim_id": p.getField("victim_id"),
+        "damage": _int(p.getField("damage")), "health_before": _int(p.getField("health_before")),
+        "health_after": _int(p.getField("health_after")), "placement": _int(p.getField("placement")),
+        "x": p.getField("x"), "y": p.getField("y"), "session_id": p.getField("session_id"),
+        "connected": p.getField("connected"), "cpu_pct": p.getField("cpu_pct"), "memory_pct": p.getField("memory_pct"),
+        "latency_ms": p.getField("latency_ms"), "packets_sent": p.getField("packets_sent"),
+        "packets_lost": p.getField("packets_lost"), "tick_ms": p.getField("tick_ms"),
+        "target_tick_ms": p.getField("target_tick_ms"), "online_players": _int(p.getField("online_players")),
+        "incident": p.getField("incident"),
+    }
+    return F.struct(*[c.alias(k) for k, c in cols.items()])
+
+
+def event_fields() -> dict[str, Column]:
+    """Typed envelope columns and payload of a record, from _e, by name."""
+    e = F.col("_e")
+    return {
+        "run_id": e.getField("run_id"),
+        "event_id": e.getField("event_id"),
+        "event_type": e.getField("event_type"),
+        "match_id": e.getField("match_id"),
+        "server_id": e.getField("server_id"),
+        "player_id": e.getField("player_id"),
+        "sequence": e.getField("sequence"),
+        "event_time": F.try_to_timestamp(e.getField("event_time")),
+        "emitted_at": F.try_to_timestamp(e.getField("emitted_at")),
+        "payload": typed_payload(e.getField("payload")),
+    }

@@ -26,7 +26,7 @@ from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
 from arenaflow.plans import jobs
 from arenaflow.plans.warehouse import Warehouse
-from arenaflow.session import ensure_session_settings, fresh_location
+from arenaflow.session import ensure_session_settings, fresh_location, stage
 from arenaflow.sources import archive as AR
 from arenaflow.sources.tables import Store, read_table
 from arenaflow.sources.wire import decode_wire
@@ -48,12 +48,19 @@ class FolderData:
         ensure_session_settings(spark)
         self.spark = spark
         self.folder = folder
+        self._clocks: dict[tuple[str, ...], dt.datetime] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
     def clock(self, *tables: str) -> dt.datetime:
         """The newest instant over the time columns of the given tables."""
+        key = tuple(sorted(set(tables)))
+        if key not in self._clocks:
+            self._clocks[key] = self._newest(key)
+        return self._clocks[key]
+
+    def _newest(self, tables: tuple[str, ...]) -> dt.datetime:
         newest = None
         for t in tables:
             cols = CLOCK_COLUMNS[t]
@@ -74,11 +81,14 @@ class FolderData:
 
     @cached_property
     def ingest(self) -> IN.Ingest:
-        return IN.ingest(self.records, as_of=self.fact_clock, stage=lambda df: df.checkpoint())
+        records = spread(self.records)
+        return IN.ingest(records, as_of=self.fact_clock, stage=lambda df: stage(df, "wire"))
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.ingest.facts.checkpoint()
+        """Facts staged once, sorted so that run and match filters skip row groups."""
+        ordered = self.ingest.facts.sortWithinPartitions("namespace", "run_id", "match_id", "event_type")
+        return stage(ordered, "facts")
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -98,8 +108,29 @@ class FolderData:
         return self.wh.latest_run(C.DEFAULT_NAMESPACE)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    Large inputs already split into many more file splits than cores and are
+    left alone; only an input with fewer splits than cores is redistributed.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
+# Derived tables of each folder, staged once per session: a folder's facts
+# are ingested once and read by every job after, as a deployment reads its
+# stored facts table.
+_FOLDERS: dict[tuple[str, str], FolderData] = {}
+
+
 def _data(spark: SparkSession, folder: str) -> FolderData:
-    return FolderData(spark, folder)
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _FOLDERS:
+        _FOLDERS[key] = FolderData(spark, folder)
+    return _FOLDERS[key]
 
 
 # Ingest.

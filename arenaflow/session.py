@@ -61,3 +61,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def stage(df, name: str = "stage"):
+    """Write df once as a Parquet table in the working folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads files instead of
+    recomputing the plan) and computes the plan once, where
+    DataFrame.checkpoint computes it a second time to write it. Later reads
+    prune columns and skip row groups by their statistics.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

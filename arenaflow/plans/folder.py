@@ -86,9 +86,12 @@ class FolderData:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Facts staged once, sorted so that run and match filters skip row groups."""
-        ordered = self.ingest.facts.sortWithinPartitions("namespace", "run_id", "match_id", "event_type")
-        return stage(ordered, "facts")
+        """Facts staged once: a folder per event type, so that the many plans
+        reading one type prune the others, and sorted by run and match within,
+        so that run filters skip row groups."""
+        ordered = self.ingest.facts.repartition("event_type").sortWithinPartitions("namespace", "run_id", "match_id")
+        staged = stage(ordered, "facts", partition_by=["event_type"])
+        return staged.select(*IN.FACT_COLUMNS, *IN.EVENT_COLUMNS)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -145,7 +148,7 @@ def reject_reasons(spark, folder):
 def ingest_batch(spark, folder):
     d = _data(spark, folder)
     store = Store(spark, fresh_location(spark, "store"))
-    return jobs.ingest_into(store, d.ingest).select(*IN.FACT_COLUMNS)
+    return jobs.ingest_into(store, d.ingest, d.facts).select(*IN.FACT_COLUMNS)
 
 
 def dead_letters(spark, folder):
@@ -373,7 +376,7 @@ def rebuild_history(spark, folder):
 def maintain_run(spark, folder):
     d = _data(spark, folder)
     store = Store(spark, fresh_location(spark, "store"))
-    jobs.ingest_into(store, d.ingest)
+    jobs.ingest_into(store, d.ingest, d.facts)
     scrapes = d.table("metric_scrapes")
     store.append_metrics(ME.clean_metrics(scrapes))
     as_of = d.clock("broker_records", "metric_scrapes")

@@ -27,13 +27,14 @@ from arenaflow.sources.tables import Store
 DEFAULT_ROW_BOUND = 100_000
 
 
-def ingest_into(store: Store, run: IN.Ingest) -> DataFrame:
+def ingest_into(store: Store, run: IN.Ingest, facts: DataFrame | None = None) -> DataFrame:
     """Append a batch's new facts and rejections; returns all stored facts.
 
-    A rerun over the same records adds nothing: facts are keyed by identity
-    and rejections by source coordinates.
+    facts, when given, are the batch's facts already materialized. A rerun
+    over the same records adds nothing: facts are keyed by identity and
+    rejections by source coordinates.
     """
-    store.append_facts(run.facts)
+    store.append_facts(run.facts if facts is None else facts)
     store.append_rejections(run.rejections)
     return store.facts()
 

@@ -63,7 +63,7 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
-def stage(df, name: str = "stage"):
+def stage(df, name: str = "stage", partition_by: list[str] | None = None):
     """Write df once as a Parquet table in the working folder and read it back.
 
     This cuts the lineage (a lost executor re-reads files instead of
@@ -73,5 +73,8 @@ def stage(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)

@@ -325,7 +325,7 @@ check_sessions_closed = _check("check_sessions_closed")
 
 
 def data_quality_suite(spark, folder):
-    return jobs.quality_suite(_data(spark, folder).wh)
+    return jobs.quality_suite(_data(spark, folder).warehouse().pin())
 
 
 def source_coverage(spark, folder):
@@ -362,7 +362,7 @@ def replay_run(spark, folder):
 
 def export_snapshot(spark, folder):
     d = _data(spark, folder)
-    wh = d.warehouse("metric_scrapes")
+    wh = d.warehouse("metric_scrapes").pin()
     as_of = d.clock("broker_records", "metric_scrapes")
     return jobs.export_run(wh, C.DEFAULT_NAMESPACE, d.live_run(), fresh_location(spark, "export"), as_of)
 
@@ -390,7 +390,7 @@ def batch_status(spark, folder):
 
 def build_marts(spark, folder):
     d = _data(spark, folder)
-    return jobs.build_marts(d.warehouse("metric_scrapes"), fresh_location(spark, "marts"))
+    return jobs.build_marts(d.warehouse("metric_scrapes").pin(), fresh_location(spark, "marts"))
 
 
 def register_views(spark, folder):

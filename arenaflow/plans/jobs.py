@@ -204,7 +204,7 @@ def maintain_run(store: Store, scoring: DataFrame, batch_id: str, as_of: dt.date
         rec = reconcile(store, facts, C.DEFAULT_NAMESPACE, run_id, as_of)
         outcome["late_rows_corrected"] = rec.count
         details["reconcile"] = json.dumps({"corrected": rec.count})
-        wh = Warehouse(facts, corrections=store.corrections(), scoring=scoring, metrics=metrics, as_of=as_of)
+        wh = Warehouse(facts, corrections=store.corrections(), scoring=scoring, metrics=metrics, as_of=as_of).pin()
         history = rebuild_history(store, wh)
         outcome["history_rows"] = MA.in_run(history, C.DEFAULT_NAMESPACE, run_id).count()
         suite = quality_suite(wh).collect()

@@ -17,6 +17,7 @@ from arenaflow.operators import curated as CU
 from arenaflow.operators import marts as MA
 from arenaflow.operators import metrics as ME
 from arenaflow.operators.curated import MATCH_STATUS_COLUMNS
+from arenaflow.session import stage
 
 
 class Warehouse:
@@ -147,6 +148,21 @@ class Warehouse:
             raise ValueError("pipeline_health needs the metrics table")
         return ME.recent_metrics(self.metrics_table, self.as_of)
 
+    # Relations many others read, in dependency order.
+    CORE = ("match_definitions", "manifests", "dim_players", "dim_servers", "player_match", "match_status_wide",
+            "sessions", "session_counts", "server_windows")
+
+    def pin(self, names=CORE) -> "Warehouse":
+        """Materialize the named relations once, in order, so that every
+        relation built after reads them from files instead of recomputing them.
+
+        For jobs that evaluate many relations over one snapshot (the data
+        tests, a mart build, an export). Call before reading other relations.
+        """
+        for name in names:
+            self.__dict__[name] = stage(getattr(self, name), name)
+        return self
+
     def latest_run(self, namespace: str = "live") -> str:
         return MA.resolve_latest_run(self.all_facts, namespace)
 

@@ -41,3 +41,54 @@ def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float,
     if count_out:
         cols.append(F.col("_n").cast("bigint").alias(count_out))
     return agg.select(*cols)
+
+
+def _value_at_rank(values: DataFrame, rank: int, bins: int, small: int) -> float:
+    """The value of 0-based rank in the sorted column v, found by narrowing.
+
+    While the candidates hold more than `small` distinct values, they are cut
+    into `bins` equal-width buckets, only the bucket holding the rank is kept,
+    and the rank becomes its rank inside that bucket. Each pass reads the
+    survivors once and returns at most `bins` counts; the last pass returns at
+    most `small` (value, count) pairs. No group ever holds all the values.
+    """
+    while True:
+        distinct = values.groupBy("v").agg(F.count("*").alias("c"))
+        if distinct.limit(small + 1).count() <= small:
+            seen = 0
+            for row in distinct.orderBy("v").collect():
+                if rank < seen + row["c"]:
+                    return row["v"]
+                seen += row["c"]
+            raise ValueError("rank beyond the values")
+        low, high = values.agg(F.min("v"), F.max("v")).first()
+        width = (high - low) / bins
+        bucket = F.least(F.floor((F.col("v") - F.lit(low)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+        counts = values.groupBy(bucket.alias("b")).agg(F.count("*").alias("c")).orderBy("b").collect()
+        seen = 0
+        for row in counts:
+            if rank < seen + row["c"]:
+                rank -= seen
+                values = values.filter(bucket == row["b"])
+                break
+            seen += row["c"]
+
+
+def global_percentile(df: DataFrame, value: str, p: float, bins: int = 4096, small: int = 10_000) -> float | None:
+    """Exact continuous percentile of one column over all rows, interpolating
+    at p x (n - 1); None when there are no values.
+
+    For a single group, where a grouped aggregate would hold every value in
+    one task: the two ranks are found by narrowing equal-width buckets.
+    """
+    values = df.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    n = values.count()
+    if n == 0:
+        return None
+    pos = p * (n - 1)
+    lo = int(pos // 1)
+    low_value = _value_at_rank(values, lo, bins, small)
+    if pos == lo:
+        return low_value
+    high_value = _value_at_rank(values, lo + 1, bins, small)
+    return low_value + (pos - lo) * (high_value - low_value)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.functions.clock import seconds_between
 from arenaflow.functions.json import labels_text
+from arenaflow.functions.percentile import global_percentile
 
 METRIC_KEY = ["sampled_at", "metric", "labels_text"]
 RECENT_HOURS = 1
@@ -155,19 +156,22 @@ def ingest_totals(facts: DataFrame, rejections: DataFrame) -> DataFrame:
 
 
 def delay_percentiles(facts: DataFrame, as_of: Column, p: float = 0.95) -> DataFrame:
-    """Exact p95 of processing delay and event age over facts processed in the
-    last minute; NULL when none. Delays are counted per distinct value first,
-    so the exact aggregate holds one entry per distinct delay."""
+    """Exact p95 of processing delay and event age, in seconds, over facts
+    processed in the last minute; NULL when none.
+
+    All facts in scope form one group, so the percentile is found by
+    narrowing value buckets (global_percentile) rather than by one aggregate
+    buffer holding every delay.
+    """
     scope = facts.filter((F.col("processed_at") > as_of - F.make_dt_interval(mins=F.lit(1))) & (F.col("processed_at") <= as_of))
-    delay = (F.unix_micros("processed_at") - F.unix_micros("emitted_at")).alias("d")
-    age = (F.unix_micros("processed_at") - F.unix_micros("event_time")).alias("d")
+    delay = global_percentile(scope.select((F.unix_micros("processed_at") - F.unix_micros("emitted_at")).alias("d")), "d", p)
+    age = global_percentile(scope.select((F.unix_micros("processed_at") - F.unix_micros("event_time")).alias("d")), "d", p)
 
-    def p95(values: DataFrame) -> Column:
-        counted = values.groupBy("d").agg(F.count("*").alias("n"))
-        return counted.agg(F.percentile("d", F.lit(p), F.col("n")) / F.lit(1_000_000.0)).scalar()
+    def seconds(micros):
+        return None if micros is None else micros / 1_000_000.0
 
-    return facts.sparkSession.range(1).select(
-        p95(scope.select(delay)).alias("delay_p95_seconds"), p95(scope.select(age)).alias("event_age_p95_seconds")
+    return facts.sparkSession.createDataFrame(
+        [(seconds(delay), seconds(age))], "delay_p95_seconds DOUBLE, event_age_p95_seconds DOUBLE"
     )
 
 

@@ -87,3 +87,14 @@ def test_exact_percentile_matches_brute_force(spark):
         assert got[g][1] == len(values)
     assert brute_percentile([10, 20, 30, 40], 0.95) == pytest.approx(38.5)
     assert float(np.percentile([10, 20, 30, 40], 95)) == pytest.approx(38.5)
+
+
+def test_global_percentile_matches_brute_force(spark):
+    from arenaflow.functions.percentile import global_percentile
+
+    rng = random.Random(11)
+    values = [rng.randint(0, 10**9) for _ in range(3000)] + [42] * 2000 + [rng.random() for _ in range(500)]
+    df = spark.createDataFrame([(float(v),) for v in values], "x DOUBLE")
+    for p in (0.0, 0.5, 0.95, 1.0):
+        assert global_percentile(df, "x", p, bins=16, small=50) == pytest.approx(brute_percentile(values, p))
+    assert global_percentile(df.filter("x < 0"), "x", 0.95) is None

@@ -43,35 +43,44 @@ def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float,
     return agg.select(*cols)
 
 
-def _value_at_rank(values: DataFrame, rank: int, bins: int, small: int) -> float:
-    """The value of 0-based rank in the sorted column v, found by narrowing.
+def _values_at_ranks(values: DataFrame, ranks: list[int], bins: int, small: int) -> list[float]:
+    """The values at the given 0-based ranks of the sorted column v, found by narrowing.
 
-    While the candidates hold more than `small` distinct values, they are cut
-    into `bins` equal-width buckets, only the bucket holding the rank is kept,
-    and the rank becomes its rank inside that bucket. Each pass reads the
-    survivors once and returns at most `bins` counts; the last pass returns at
-    most `small` (value, count) pairs. No group ever holds all the values.
+    While more than `small` candidates remain, they are cut into `bins`
+    equal-width buckets and only the buckets holding the ranks are kept, the
+    ranks becoming ranks inside them. Each pass reads the survivors once for
+    their count and range and once for at most `bins` bucket counts; the last
+    pass returns at most `small` (value, count) pairs. No group ever holds all
+    the values.
     """
-    while True:
-        distinct = values.groupBy("v").agg(F.count("*").alias("c"))
-        if distinct.limit(small + 1).count() <= small:
-            seen = 0
-            for row in distinct.orderBy("v").collect():
-                if rank < seen + row["c"]:
-                    return row["v"]
-                seen += row["c"]
-            raise ValueError("rank beyond the values")
-        low, high = values.agg(F.min("v"), F.max("v")).first()
-        width = (high - low) / bins
-        bucket = F.least(F.floor((F.col("v") - F.lit(low)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-        counts = values.groupBy(bucket.alias("b")).agg(F.count("*").alias("c")).orderBy("b").collect()
-        seen = 0
-        for row in counts:
-            if rank < seen + row["c"]:
-                rank -= seen
-                values = values.filter(bucket == row["b"])
-                break
+    n, low, high = values.agg(F.count("*"), F.min("v"), F.max("v")).first()
+    if low == high:
+        return [low for _ in ranks]
+    if n <= small:
+        found, seen = {}, 0
+        for row in values.groupBy("v").agg(F.count("*").alias("c")).orderBy("v").collect():
+            for r in ranks:
+                if r not in found and r < seen + row["c"]:
+                    found[r] = row["v"]
             seen += row["c"]
+        return [found[r] for r in ranks]
+    width = (high - low) / bins
+    bucket = F.least(F.floor((F.col("v") - F.lit(low)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    counts = values.groupBy(bucket.alias("b")).agg(F.count("*").alias("c")).orderBy("b").collect()
+    homes: dict[int, list[int]] = {}
+    seen = 0
+    starts = {}
+    for row in counts:
+        for r in ranks:
+            if seen <= r < seen + row["c"]:
+                homes.setdefault(row["b"], []).append(r)
+                starts[row["b"]] = seen
+        seen += row["c"]
+    result = {}
+    for b, rs in homes.items():
+        inner = _values_at_ranks(values.filter(bucket == b), [r - starts[b] for r in rs], bins, small)
+        result.update(dict(zip(rs, inner)))
+    return [result[r] for r in ranks]
 
 
 def global_percentile(df: DataFrame, value: str, p: float, bins: int = 4096, small: int = 10_000) -> float | None:
@@ -87,8 +96,7 @@ def global_percentile(df: DataFrame, value: str, p: float, bins: int = 4096, sma
         return None
     pos = p * (n - 1)
     lo = int(pos // 1)
-    low_value = _value_at_rank(values, lo, bins, small)
     if pos == lo:
-        return low_value
-    high_value = _value_at_rank(values, lo + 1, bins, small)
+        return _values_at_ranks(values, [lo], bins, small)[0]
+    low_value, high_value = _values_at_ranks(values, [lo, lo + 1], bins, small)
     return low_value + (pos - lo) * (high_value - low_value)

@@ -109,14 +109,15 @@ def hand_match(feed: Feed, late_hit: float = 0.0, with_manifest=True, with_event
     return feed
 
 
-def filler(feed: Feed, start: float, stop: float, every: float = 5.0, server="s9", run="r-fill", partition=1):
+def filler(feed: Feed, start: float, stop: float, every: float = 5.0, server="s9", run="r-fill", partition=1,
+           namespace="live"):
     """Server samples of another run that keep the watermark moving."""
     t, seq = start, 1
     while t <= stop:
         feed.send(event("server_sample", seq, t, {
             "cpu_pct": 10.0, "memory_pct": 10.0, "latency_ms": [5], "packets_sent": 10, "packets_lost": 0,
             "tick_ms": 10.0, "target_tick_ms": 10.0, "online_players": 0, "incident": False},
-            run=run, match="soak", server=server), t + 0.2, partition=partition)
+            run=run, match="soak", server=server), t + 0.2, partition=partition, namespace=namespace)
         t += every
         seq += 1
     return feed

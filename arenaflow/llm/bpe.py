@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,71 +34,77 @@ class MergeReplay:
         lines = (line.split() for line in ranks.splitlines() if line)
         self.rank = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.token = {rank: token for token, rank in self.rank.items()}
-        self.byte = [self.rank[bytes([b])] for b in range(256)]
-        self.merged: dict[tuple[int, int], int | None] = {}
+        self.end = max(self.token) + 1  # parts words; merges with nothing
+        self.gone = self.end + 1  # a place whose token went into the one before it
+        self.base = self.end + 2  # a pair of tokens a, b is written as a * base + b
+        self.byte = np.array([self.rank[bytes([b])] for b in range(256)])
+        self.merged: dict[int, int] = {}
         self.pieces = PieceEncoder(self.encode_pieces)
 
-    def merge(self, a: int, b: int) -> int | None:
-        """Rank of the token that a and b make, if there is one."""
-        pair = (a, b)
-        if pair not in self.merged:
-            if len(self.merged) > 2_000_000:
-                self.merged.clear()
-            self.merged[pair] = self.rank.get(self.token[a] + self.token[b])
-        return self.merged[pair]
-
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word.
-
-        All words lie in one row of tokens, parted by -1. An inverted index holds, for each merge, the
-        positions of its token pairs. Merges are taken in rank order; each changes only its own
-        positions and enters the pairs that its neighbours now form.
+    def merge(self, pair: int) -> int:
+        """Rank of the token that a pair makes, -1 if there is none."""
+        a, b = divmod(pair, self.base)
+        rank = -1 if max(a, b) >= self.end else self.rank.get(self.token[a] + self.token[b], -1)
+        self.merged[pair] = rank
+        return rank
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of each word.
+
+        All words lie in one row of tokens. An inverted index holds, for each merge, the positions of
+        its token pairs. Merges are taken in rank order; each changes only its own positions and enters
+        the pairs that its neighbours now form.
         """
-        row = array("i", [-1])
-        starts = []
-        for word in words:
-            starts.append(len(row))
-            row.extend([self.byte[b] for b in word])
-            row.append(-1)
-        after, before = array("i", range(1, len(row) + 1)), array("i", range(-1, len(row) - 1))
-        index: dict[int, list[int]] = {}
-        merge = self.merge
-        for i in range(1, len(row) - 1):
-            if row[i] >= 0 and row[i + 1] >= 0 and (rank := merge(row[i], row[i + 1])) is not None:
-                index.setdefault(rank, []).append(i)
-        queue = list(index)
-        heapify(queue)
+        if len(self.merged) > 1_000_000:
+            self.merged.clear()
+        sizes = np.array([len(w) for w in words], np.int64)
+        tokens = np.full(int(sizes.sum()) + len(words) + 2, self.end)
+        starts = np.cumsum(sizes + 1) - sizes
+        inner = np.ones(len(tokens), bool)
+        inner[0] = inner[-1] = False
+        inner[starts + sizes] = False
+        tokens[inner] = self.byte[np.frombuffer(b"".join(words), np.uint8)]
+
+        pairs, group = np.unique(tokens[:-1] * self.base + tokens[1:], return_inverse=True)
+        known, merge, base, gone = self.merged.get, self.merge, self.base, self.gone
+        ranks = np.array([merge(p) for p in pairs.tolist()])[group]
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0):]
+        cuts = np.flatnonzero(np.diff(ranks[order])) + 1
+        index = {int(ranks[part[0]]): part.tolist() for part in np.split(order, cuts) if len(part)}
+        row, after, before = tokens.tolist(), list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
+        queue = sorted(index)
         while queue:
             rank = heappop(queue)
             for i in sorted(index.pop(rank)):
                 j = after[i]
-                if row[i] < 0 or row[j] < 0 or merge(row[i], row[j]) != rank:
+                if known(row[i] * base + row[j]) != rank:
                     continue  # an earlier merge took one of the two
-                row[i], row[j] = rank, -2
+                row[i], row[j] = rank, gone
                 after[i] = k = after[j]
                 before[k] = i
-                for left, right in ((before[i], i), (i, k)):
-                    if row[left] >= 0 and row[right] >= 0 and (new := merge(row[left], row[right])) is not None:
-                        if new not in index:
-                            index[new] = []
+                h = before[i]
+                for at, pair in ((h, row[h] * base + rank), (i, rank * base + row[k])):
+                    new = known(pair)
+                    if new is None:
+                        new = merge(pair)
+                    if new >= 0:
+                        if new in index:
+                            index[new].append(at)
+                        else:
+                            index[new] = [at]
                             heappush(queue, new)
-                        index[new].append(left)
-        out = []
-        for at in starts:
-            ids = []
-            while row[at] >= 0:
-                ids.append(row[at])
-                at = after[at]
-            out.append(ids)
-        return out
+        tokens = np.array(row)
+        ends = np.cumsum((tokens < self.end) * 4)
+        packed = tokens[tokens < self.end].astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip(ends[starts - 1].tolist(), ends[starts + sizes].tolist())]
 
     def encode_pieces(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text, every match of the split pattern encoded by itself."""
         split = regex.compile(PATTERN).findall
         words = [split(t) for t in texts]
         distinct = list(set().union(*words))
-        known = {w: array("I", ids).tobytes()
-                 for w, ids in zip(distinct, self.encode_words([w.encode("utf-8", "replace") for w in distinct]))}
+        known = dict(zip(distinct, self.encode_words([w.encode("utf-8", "replace") for w in distinct])))
         return [b"".join([known[w] for w in part]) for part in words]
 
 

@@ -242,8 +242,8 @@ def server_windows(events: DataFrame, width_seconds: int = WINDOW_SECONDS) -> Da
         F.avg("payload.memory_pct").alias("memory_pct"),
         F.avg("payload.tick_ms").alias("tick_ms"),
         F.avg("payload.target_tick_ms").alias("target_tick_ms"),
-        F.sum("payload.packets_lost").alias("packets_lost"),
-        F.sum("payload.packets_sent").alias("packets_sent"),
+        F.try_sum("payload.packets_lost").alias("packets_lost"),
+        F.try_sum("payload.packets_sent").alias("packets_sent"),
         F.bool_or("payload.incident").alias("incident"),
         F.max("event_time").alias("source_last_event_at"),
         F.max("processed_at").alias("processed_at"),

@@ -163,6 +163,9 @@ def expected_topic(event_type: Column) -> Column:
     return out
 
 
+MAX_INT = 2**31 - 1  # what the stored payload's whole numbers can hold
+
+
 def _fails(pred_ok: Column) -> Column:
     """A rule fails unless its predicate is true; NULL counts as failure."""
     return ~F.coalesce(pred_ok, F.lit(False))
@@ -188,11 +191,12 @@ def reason(sig: Column, e: Column) -> Column:
         & (F.size(F.array_distinct(placements)) == n)
         & (F.size(F.array_distinct(players)) == n)
     )
-    kills = F.aggregate(outcomes.getField("kills"), F.lit(0).cast("bigint"), lambda acc, k: acc + k)
+    kills = F.aggregate(outcomes.getField("kills"), F.lit(0).cast("bigint"), lambda acc, k: F.try_add(acc, k))
     ids = p.getField("expected_event_ids")
     n_ids = F.size(F.array_distinct(ids))
     manifest_ok = (
         (kills == n - 1)
+        & (F.array_max(outcomes.getField("damage")) <= MAX_INT)
         & (n_ids == F.size(ids))
         & (n_ids == p.getField("expected_gameplay_count"))
         & (n_ids == p.getField("gameplay_sequence_max"))
@@ -236,23 +240,23 @@ def reason(sig: Column, e: Column) -> Column:
 def with_document(wire: DataFrame) -> DataFrame:
     """Add _sig (type signature) and _e (typed fields) of the body.
 
-    A body must hold exactly one JSON value: syntax errors and repeated keys
-    give NULL, and so does trailing text after a top-level object or array
-    (the last non-blank character must close it). Bodies over the size limit
-    are still parsed: their event time may advance the watermark although
-    the record is rejected.
+    A body must hold exactly one JSON value, with any JSON white space around
+    it: syntax errors, repeated keys and further text give NULL. The parser
+    stops after the first value, so the body is parsed as the only element of
+    an array and as the only field of an object: text that ends the one early
+    is an error in the other. Bodies over the size limit are still parsed:
+    their event time may advance the watermark although the record is
+    rejected.
     """
-    parsed = wire.withColumn("_v", F.try_parse_json(F.col("body"))).withColumn("_sig0", F.schema_of_variant("_v"))
-    tail = F.substring(F.rtrim(F.col("body")), -1, 1)
-    closes = (
-        F.when(F.col("_sig0").startswith("OBJECT<"), tail == "}")
-        .when(F.col("_sig0").startswith("ARRAY<"), tail == "]")
-        .otherwise(F.lit(True))
-    )
-    whole = parsed.withColumn("_sig", F.when(closes, F.col("_sig0")))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
+    whole = wire.withColumn("_list", listed)
+    alone = F.try_variant_get("_list", "$[1]", "variant").isNull() & named.isNotNull()
+    whole = whole.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant")))
+    whole = whole.withColumn("_sig", F.schema_of_variant("_v"))
     return whole.withColumn(
         "_e", F.when(F.col("_sig").startswith("OBJECT<"), F.try_variant_get(F.col("_v"), "$", CHECK_DDL))
-    ).drop("_v", "_sig0")
+    ).drop("_v", "_list")
 
 
 def with_reason(doc: DataFrame) -> DataFrame:
@@ -268,12 +272,12 @@ def usable_event_time() -> Column:
 
 
 def _int(x: Column) -> Column:
-    return x.cast("int")
+    return x.try_cast("int")
 
 
 def typed_payload(p: Column) -> Column:
     """The checked payload in the facts' payload type (PAYLOAD_DDL)."""
-    outcomes = p.getField("outcomes").cast("array<struct<player_id: string, kills: int, damage: int, placement: int>>")
+    outcomes = p.getField("outcomes").try_cast("array<struct<player_id: string, kills: int, damage: int, placement: int>>")
     cols = {
         "players": p.getField("players"), "region": p.getField("region"), "map": p.getField("map"),
         "duration_seconds": _int(p.getField("duration_seconds")), "alive": _int(p.getField("alive")),

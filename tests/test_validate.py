@@ -65,6 +65,17 @@ CASES = [
     ("not a date", changed(SAMPLE, ["event_time"], "yesterday"), {}, "invalid_timestamp"),
     ("no zone", changed(SAMPLE, ["emitted_at"], "2026-01-01T00:00:10"), {}, "invalid_timestamp"),
     ("over 30 s ahead", changed(SAMPLE, ["event_time"], "2026-01-01T00:00:40.501+00:00"), {}, "clock_ahead"),
+    # Deliberately odd bodies, made up for the test.
+    ("newline after the body", None, {"raw": (json.dumps(SAMPLE | {"event_id": "n1"}) + "\n\t\r ").encode()}, None),
+    ("second object", None, {"raw": (json.dumps(SAMPLE) + " {}").encode()}, "malformed_json"),
+    ("extra brace", None, {"raw": (json.dumps(SAMPLE) + "}").encode()}, "malformed_json"),
+    ("extra bracket", None, {"raw": (json.dumps(SAMPLE) + "]").encode()}, "malformed_json"),
+    ("two numbers", None, {"raw": b"1 2"}, "malformed_json"),
+    ("number list without brackets", None, {"raw": b"1, 2"}, "malformed_json"),
+    ("empty body", None, {"raw": b""}, "malformed_json"),
+    ("damage beyond 32 bits", changed(FINISH, ["payload", "outcomes", 0, "damage"], 5_000_000_000), {}, "invalid_manifest"),
+    ("kills beyond 64 bits", changed(changed(FINISH, ["payload", "outcomes", 0, "kills"], 9 * 10**18),
+                                     ["payload", "outcomes", 1, "kills"], 9 * 10**18), {}, "invalid_manifest"),
     ("30 s ahead", changed(SAMPLE, ["event_time"], "2026-01-01T00:00:40.5+00:00"), {}, None),
 ]
 
@@ -103,3 +114,11 @@ def test_rejected_record_claims_no_identity(spark):
     feed = Feed().send(bad, 10.5).send(SAMPLE, 11.0)
     facts = ingest(feed.frame(spark)).facts.collect()
     assert len(facts) == 1 and facts[0]["kafka_offset"] == 1
+
+
+def test_poison_records_do_not_stop_valid_ones(spark):
+    huge = changed(FINISH, ["payload", "outcomes", 0, "damage"], 5_000_000_000)
+    many = changed(changed(FINISH, ["payload", "outcomes", 0, "kills"], 9 * 10**18), ["payload", "outcomes", 1, "kills"], 9 * 10**18)
+    run = ingest(Feed().send(huge, 10.5).send(many, 10.6).send(SAMPLE, 11.0).frame(spark))
+    assert [r["event_type"] for r in run.facts.collect()] == ["server_sample"]
+    assert {r["reason"] for r in run.rejections.collect()} == {"invalid_manifest"}

@@ -22,10 +22,6 @@ from arenaflow.sources import archive as AR
 from arenaflow.sources import export as EX
 from arenaflow.sources.tables import Store
 
-# Row bound of archives and exports, as in the installation this replaces;
-# exceeding it fails the job, never truncates.
-DEFAULT_ROW_BOUND = 100_000
-
 
 def ingest_into(store: Store, run: IN.Ingest, facts: DataFrame | None = None) -> DataFrame:
     """Append a batch's new facts and rejections; returns all stored facts.
@@ -130,7 +126,7 @@ def run_marts(wh: Warehouse, namespace: str, run_id: str, as_of: dt.datetime) ->
 
 
 def export_run(wh: Warehouse, namespace: str, run_id: str, folder: str, as_of: dt.datetime,
-               max_rows: int | None = DEFAULT_ROW_BOUND) -> DataFrame:
+               max_rows: int | None = None) -> DataFrame:
     return EX.export_snapshot(run_marts(wh, namespace, run_id, as_of), namespace, run_id, folder, as_of, max_rows)
 
 
@@ -171,51 +167,54 @@ def _ledger_row(spark, batch_id: str, started: dt.datetime, finished: dt.datetim
 
 
 def maintain_run(store: Store, scoring: DataFrame, batch_id: str, as_of: dt.datetime, workspace: str,
-                 max_rows: int | None = DEFAULT_ROW_BOUND) -> DataFrame:
+                 max_rows: int | None = None) -> DataFrame:
     """Nightly batch over the latest live run: archive, reconcile, rebuild
     history, run the data tests, export, and record each step in the ledger.
 
-    The run is pinned when the batch starts. A batch that already finished is
-    not repeated; its recorded result is returned.
+    The run is pinned when the batch starts. A batch that finished, with passed or failed checks, is not
+    repeated: its recorded result is returned. A batch that broke off keeps its run and goes on after
+    its last recorded step. max_rows, if given, fails an archive or export of more rows.
     """
     spark = store.spark
     result_ddl = ("batch_id STRING, run_id STRING, status STRING, archived_rows BIGINT, late_rows_corrected BIGINT, "
                   "history_rows BIGINT, failed_checks BIGINT")
-    state = MN.batch_status(store.ledger()).filter(F.col("batch_id") == batch_id).first()
-    if state is not None and state["status"] in ("success", "failed"):
-        done = store.ledger().filter((F.col("batch_id") == batch_id) & F.col("status").isin("success", "failed"))
-        row = done.orderBy(F.col("finished_at").desc()).first()
-        result = json.loads(row["details"].get("result", "{}"))
-        return spark.createDataFrame([(batch_id, result.get("run_id"), row["status"], result.get("archived_rows"),
-                                       result.get("late_rows_corrected"), result.get("history_rows"),
-                                       result.get("failed_checks"))], result_ddl)
+    columns = ("archived_rows", "late_rows_corrected", "history_rows", "failed_checks")
+    past = store.ledger().filter(F.col("batch_id") == batch_id).orderBy(F.col("finished_at").asc_nulls_first()).collect()
+    for row in past:
+        if "result" in row["details"]:
+            result = json.loads(row["details"]["result"])
+            return spark.createDataFrame([(batch_id, result["run_id"], row["status"], *(result[c] for c in columns))], result_ddl)
     facts = store.facts()
     metrics = store.metrics()
     pinned = Warehouse(facts, corrections=store.corrections(), scoring=scoring, metrics=metrics, as_of=as_of)
-    run_id = pinned.latest_run(C.DEFAULT_NAMESPACE)
-    details = {"run_id": json.dumps(run_id)}
-    store.append_ledger(_ledger_row(spark, batch_id, as_of, None, "running", details))
-    outcome = {"run_id": run_id, "archived_rows": None, "late_rows_corrected": None, "history_rows": None, "failed_checks": None}
-    status = "failed"
+    details = {step: value for row in past for step, value in row["details"].items()}
+    if "run_id" not in details:
+        details["run_id"] = json.dumps(pinned.latest_run(C.DEFAULT_NAMESPACE))
+        store.append_ledger(_ledger_row(spark, batch_id, as_of, None, "running", details))
+    run_id = json.loads(details["run_id"])
+    outputs = f"{workspace}/attempt-{len(past)}" if past else workspace
     try:
-        manifest = AR.archive_run(pinned.all_facts, C.DEFAULT_NAMESPACE, run_id, f"{workspace}/archive", as_of, max_rows)
-        outcome["archived_rows"] = manifest["rows"]
-        details["archive"] = json.dumps({"rows": manifest["rows"], "folder": manifest["folder"]})
-        rec = reconcile(store, facts, C.DEFAULT_NAMESPACE, run_id, as_of)
-        outcome["late_rows_corrected"] = rec.count
-        details["reconcile"] = json.dumps({"corrected": rec.count})
+        if "archive" not in details:
+            manifest = AR.archive_run(pinned.all_facts, C.DEFAULT_NAMESPACE, run_id, f"{outputs}/archive", as_of, max_rows)
+            details["archive"] = json.dumps({"rows": manifest["rows"], "folder": manifest["folder"]})
+        if "reconcile" not in details:
+            details["reconcile"] = json.dumps({"corrected": reconcile(store, facts, C.DEFAULT_NAMESPACE, run_id, as_of).count})
         wh = Warehouse(facts, corrections=store.corrections(), scoring=scoring, metrics=metrics, as_of=as_of).pin()
-        history = rebuild_history(store, wh)
-        outcome["history_rows"] = MA.in_run(history, C.DEFAULT_NAMESPACE, run_id).count()
-        suite = quality_suite(wh).collect()
-        failed = [r["check_name"] for r in suite if not r["passed"]]
-        outcome["failed_checks"] = len(failed)
-        details["models"] = json.dumps({"history_rows": outcome["history_rows"], "failed_checks": failed})
-        exported = export_run(wh, C.DEFAULT_NAMESPACE, run_id, f"{workspace}/export", as_of, max_rows).collect()
+        if "models" not in details:
+            rebuild_history(store, wh)
+            written = MA.in_run(MN.history_rows(wh.player_match, wh.match_status, wh.as_of), C.DEFAULT_NAMESPACE, run_id).count()
+            failed = [r["check_name"] for r in quality_suite(wh).collect() if not r["passed"]]
+            details["models"] = json.dumps({"history_rows": written, "failed_checks": failed})
+        exported = export_run(wh, C.DEFAULT_NAMESPACE, run_id, f"{outputs}/export", as_of, max_rows).collect()
         details["export"] = json.dumps({r["view"]: r["rows"] for r in exported})
-        status = "success" if not failed else "failed"
-    finally:
-        details["result"] = json.dumps(outcome)
-        store.append_ledger(_ledger_row(spark, batch_id, as_of, as_of, status, details))
+    except Exception:
+        store.append_ledger(_ledger_row(spark, batch_id, as_of, as_of, "failed", details))
+        raise
+    models = json.loads(details["models"])
+    outcome = dict(zip(columns, (json.loads(details["archive"])["rows"], json.loads(details["reconcile"])["corrected"],
+                                 models["history_rows"], len(models["failed_checks"]))))
+    status = "failed" if models["failed_checks"] else "success"
+    details["result"] = json.dumps({"run_id": run_id, **outcome})
+    store.append_ledger(_ledger_row(spark, batch_id, as_of, as_of, status, details))
     return spark.createDataFrame([(batch_id, run_id, status, outcome["archived_rows"], outcome["late_rows_corrected"],
                                    outcome["history_rows"], outcome["failed_checks"])], result_ddl)

@@ -88,8 +88,9 @@ class FolderData:
     def facts(self) -> DataFrame:
         """Facts staged once: a folder per event type, so that the many plans
         reading one type prune the others, and sorted by run and match within,
-        so that run filters skip row groups."""
-        ordered = self.ingest.facts.repartition("event_type").sortWithinPartitions("namespace", "run_id", "match_id")
+        so that run filters skip row groups. Adaptive execution splits a large
+        type over several tasks and files."""
+        ordered = by_event_type(self.ingest.facts)
         staged = stage(ordered, "facts", partition_by=["event_type"])
         return staged.select(*IN.FACT_COLUMNS, *IN.EVENT_COLUMNS)
 
@@ -111,6 +112,11 @@ class FolderData:
         return self.wh.latest_run(C.DEFAULT_NAMESPACE)
 
 
+def by_event_type(facts: DataFrame) -> DataFrame:
+    """Facts grouped by event type in partitions of even size, sorted by run and match within."""
+    return facts.hint("rebalance", F.col("event_type")).sortWithinPartitions("namespace", "run_id", "match_id")
+
+
 def spread(records: DataFrame) -> DataFrame:
     """Give a small input at least one partition per core.
 
@@ -125,15 +131,14 @@ def spread(records: DataFrame) -> DataFrame:
 
 # Derived tables of each folder, staged once per session: a folder's facts
 # are ingested once and read by every job after, as a deployment reads its
-# stored facts table.
-_FOLDERS: dict[tuple[str, str], FolderData] = {}
+# stored facts table. New record files make a new entry.
+_FOLDERS: dict[tuple[str, ...], FolderData] = {}
 
 
 def _data(spark: SparkSession, folder: str) -> FolderData:
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _FOLDERS:
-        _FOLDERS[key] = FolderData(spark, folder)
-    return _FOLDERS[key]
+    data = FolderData(spark, folder)
+    key = (spark.sparkContext.applicationId, folder, *sorted(data.records.inputFiles()))
+    return _FOLDERS.setdefault(key, data)
 
 
 # Ingest.
@@ -243,6 +248,7 @@ def run_status(spark, folder):
 
 def latest_run(spark, folder):
     d = _data(spark, folder)
+    d.live_run()  # a namespace without facts is an error
     return MA.latest_run(d.wh.all_facts, C.DEFAULT_NAMESPACE)
 
 
@@ -357,7 +363,7 @@ def replay_run(spark, folder):
     manifest = AR.archive_run(d.wh.all_facts, C.DEFAULT_NAMESPACE, run_id, root, d.fact_clock)
     archived = AR.read_archive(spark, manifest["folder"], root)
     target = f"replay-{AR.run_token(C.DEFAULT_NAMESPACE, run_id)}"
-    return AR.replay_records(archived, target, d.fact_clock, d.wh.all_facts)
+    return stage(AR.replay_records(archived, target, d.fact_clock, d.wh.all_facts), "replayed-records")
 
 
 def export_snapshot(spark, folder):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from arenaflow.llm.common import table
+from arenaflow.llm.common import map_batches, table
 from arenaflow.llm.pieces import PieceEncoder
 
 # The split pattern of the rank files: a merge never crosses from one match to the next.
@@ -55,7 +55,7 @@ class MergeReplay:
         its token pairs. Merges are taken in rank order; each changes only its own positions and enters
         the pairs that its neighbours now form.
         """
-        if len(self.merged) > 1_000_000:
+        if len(self.merged) > 300_000:
             self.merged.clear()
         sizes = np.array([len(w) for w in words], np.int64)
         tokens = np.full(int(sizes.sum()) + len(words) + 2, self.end)
@@ -120,10 +120,10 @@ def _with(docs: DataFrame, read: str, name: str, kind, make) -> DataFrame:
     at = source.columns.index(read)
 
     def run(batches):
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
             yield pa.RecordBatch.from_arrays([*batch.columns, make(batch.column(at))], [*batch.schema.names, name])
 
-    return source.mapInArrow(run, StructType([*source.schema, StructField(name, kind)]))
+    return map_batches(source, run, StructType([*source.schema, StructField(name, kind)]))
 
 
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:

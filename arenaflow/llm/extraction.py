@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.common import table
+from arenaflow.llm.common import map_batches, table
 from arenaflow.llm.dom import INLINE, Page
 from arenaflow.llm.layouts import labelled_pages
 
@@ -114,7 +114,7 @@ def extract(pages: DataFrame, trees: Trees) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kinds = {f.name: f.dataType.simpleString() for f in source.schema}
-    return source.mapInArrow(run, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
+    return map_batches(source, run, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

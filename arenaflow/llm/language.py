@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from arenaflow.llm.common import table
+from arenaflow.llm.common import map_batches, table
 
 # Families of languages by ISO 639-1 code; any other label is a family of its own.
 FAMILIES = {
@@ -119,7 +119,7 @@ def train(labelled: DataFrame, rows_per_language: int = 1000) -> LanguageModel |
                 [pa.array([k for k, _ in rows], pa.string()), pa.array([v.tobytes() for _, v in rows], pa.binary())],
                 ["lang", "profile"])
 
-    rows = sorted((r["lang"], bytes(r["profile"])) for r in sample.mapInArrow(run, "lang string, profile binary").collect())
+    rows = sorted((r["lang"], bytes(r["profile"])) for r in map_batches(sample, run, "lang string, profile binary").collect())
     if not rows:
         return None
     return LanguageModel(np.frombuffer(b"".join(p for _, p in rows), np.float32).reshape(len(rows), -1), [k for k, _ in rows])
@@ -147,7 +147,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, chunk: int = 500) ->
                 [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], [*kept, "lang_pred", "score"])
 
     schema = StructType([*source.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 def held_out():

@@ -22,20 +22,33 @@ class PieceEncoder:
     when it holds most pieces, which bounds a worker's memory.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], most: int = 500_000):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], most: int = 200_000):
         self.encode_all, self.most = encode_all, most
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None], group: int = 500) -> Iterator[bytes]:
-        """Packed ids of each text, in order; a null text has none."""
-        for at in range(0, len(texts), group):
-            parts = [cut(t or "") for t in texts[at:at + group]]
-            if len(self.known) > self.most:
-                self.known.clear()
-            # The first piece of a text has no space before it, and is encoded by itself.
-            first = self.encode_all([p[0] for p in parts])
-            new = list(set().union(*(p[1:] for p in parts)).difference(self.known))
-            self.known.update(zip(new, self.encode_all([" " + p for p in new])))
-            get = self.known.__getitem__
-            for head, part in zip(first, parts):
-                yield head + b"".join(map(get, part[1:]))
+    def encode(self, texts: list[str | None], characters: int = 250_000) -> Iterator[bytes]:
+        """Packed ids of each text, in order; a null text has none.
+
+        Texts are taken in groups of about so many characters, so that long ones never pile up.
+        """
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= characters:
+                yield from self._encode(group)
+                group, size = [], 0
+        if group:
+            yield from self._encode(group)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        parts = [cut(t) for t in texts]
+        if len(self.known) > self.most:
+            self.known.clear()
+        # The first piece of a text has no space before it, and is encoded by itself.
+        first = self.encode_all([p[0] for p in parts])
+        new = list(set().union(*(p[1:] for p in parts)).difference(self.known))
+        self.known.update(zip(new, self.encode_all([" " + p for p in new])))
+        get = self.known.__getitem__
+        for head, part in zip(first, parts):
+            yield head + b"".join(map(get, part[1:]))

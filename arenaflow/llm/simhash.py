@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.common import table
+from arenaflow.llm.common import map_batches, table
 from arenaflow.llm.graph import components
 from arenaflow.session import stage
 
@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             values = [simhash(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "simhash"])
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, simhash long")
+    return map_batches(source, run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, simhash long")
 
 
 def near_pairs(prints: DataFrame, max_distance: int) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.common import table
+from arenaflow.llm.common import map_batches, table
 from arenaflow.llm.huffman import Code, code_lengths
 from arenaflow.llm.pieces import PieceEncoder
 from arenaflow.session import fresh_location, stage
 
-SEGMENT = 1 << 20  # ids after which a stored row ends, at the next document
+SEGMENT = 1 << 18  # ids after which a stored row ends, at the next document
 BLOCK = 1024  # ids between two checkpoints
 
 
@@ -29,9 +29,26 @@ def _tokenizer(definition: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
 
-    def encode_all(texts: list[str]) -> list[bytes]:
+    first = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+    first[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def each(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_all(texts: list[str]) -> list[bytes]:
+        """Pieces whose only space is their first character are encoded in one text, which is parted again at the spaces."""
+        out = dict(enumerate(texts))
+        joined = [i for i, t in out.items() if t.rfind(" ") == 0]
+        for at in range(0, len(joined), 5000):
+            group = joined[at:at + 5000]
+            ids = np.array(tokenizer.encode_batch_fast(["".join([texts[i] for i in group])], add_special_tokens=False)[0].ids, "<u4")
+            ends = [*(4 * np.flatnonzero(first[ids])).tolist(), 4 * len(ids)]
+            packed = ids.tobytes()
+            out.update(zip(group, (packed[a:b] for a, b in zip(ends, ends[1:])), strict=True))
+        alone = [i for i, t in enumerate(texts) if t.rfind(" ") != 0]
+        out.update(zip(alone, each([texts[i] for i in alone])))
+        return list(out.values())
+
     return PieceEncoder(encode_all)
 
 
@@ -76,7 +93,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         if keys:
             yield segment()
 
-    return source.mapInArrow(run, f"part int, first long, doc_ids array<{kind.simpleString()}>, sizes array<int>, ids binary")
+    return map_batches(source, run, f"part int, first long, doc_ids array<{kind.simpleString()}>, sizes array<int>, ids binary")
 
 
 def count_ids(segments: DataFrame) -> DataFrame:
@@ -92,7 +109,7 @@ def count_ids(segments: DataFrame) -> DataFrame:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "count"])
 
-    return segments.select("ids").mapInArrow(run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    return map_batches(segments.select("ids"), run, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
 @lru_cache(maxsize=2)
@@ -104,7 +121,7 @@ def write_store(docs: DataFrame, path: str, definition: str, end_id: int = 2) ->
     """Tokenize docs(doc_id, text) and write their ids under path, in ascending doc_id order.
 
     `code` has the code length of every id, found from its count over all documents; codes are
-    canonical, so the lengths are all that a reader needs. `segments` has one row for about a million
+    canonical, so the lengths are all that a reader needs. `segments` has one row for about 262,000
     ids: start (ids of all documents before it), doc_ids, sizes, the coded bits, and offsets, the bit
     at which every block of 1,024 ids begins. A null text counts as empty and holds only end_id.
     """
@@ -132,7 +149,7 @@ def write_store(docs: DataFrame, path: str, definition: str, end_id: int = 2) ->
                                              ["start", "doc_ids", "sizes", "bits", "offsets"])
 
     kind = placed.schema["doc_ids"].dataType.simpleString()
-    placed.mapInArrow(run, f"start long, doc_ids {kind}, sizes array<int>, bits binary, offsets array<long>").write.parquet(f"{path}/segments")
+    map_batches(placed, run, f"start long, doc_ids {kind}, sizes array<int>, bits binary, offsets array<long>").write.parquet(f"{path}/segments")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -152,7 +169,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 ["doc_id", "start", "ids"])
 
     kind = segments.schema["doc_ids"].dataType.elementType.simpleString()
-    return segments.mapInArrow(run, f"doc_id {kind}, start long, ids binary")
+    return map_batches(segments, run, f"doc_id {kind}, start long, ids binary")
 
 
 def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

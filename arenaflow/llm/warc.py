@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.common import table
+from arenaflow.llm.common import map_batches, table
 from arenaflow.session import fresh_location
 
 FILE_BYTES = 64 << 20
@@ -96,7 +96,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in held], kind), pa.array([p for _, p in held], pa.binary())], ["headers", "payload"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInArrow(run, "headers map<string,string>, payload binary")
+    return map_batches(files.select("content"), run, "headers map<string,string>, payload binary")
 
 
 def restore(records: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.common import map_batches, table
-from arenaflow.session import fresh_location
+from arenaflow.llm.common import map_batches, small_side, table
+from arenaflow.session import fresh_location, stage
 
 FILE_BYTES = 64 << 20
 LEAST_SHARED = 1000
@@ -34,7 +34,7 @@ def write_archive(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED,
                         html.alias("html"), F.octet_length(html).alias("bytes"), F.sha2(html, 256).alias("digest"))
     shared = (rows.where(F.col("bytes") >= least_shared).groupBy("digest").agg(F.max("page").alias("keeper"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    rows = rows.join(shared, "digest", "left")
+    rows = rows.join(small_side(stage(shared, "shared-payloads"), 100_000), "digest", "left")
     revisit = F.coalesce(F.col("page") != F.col("keeper"), F.col("keeper").isNotNull())
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("bytes"), F.lit(END + END))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("html")))
@@ -100,13 +100,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore(records: DataFrame) -> DataFrame:
-    """Give every revisit the payload of the response that it names; both keep their own headers."""
+    """Give every revisit the payload of the response that it names; both keep their own headers.
+
+    Besides headers, records may hold the payload, values derived from it, or both. All of them are taken
+    from the response, so a reader who needs only a length or a digest never copies a payload.
+    """
+    values = [c for c in records.columns if c != "headers"]
     revisit = F.col("headers")["WARC-Type"] == "revisit"
-    named = records.where(revisit).select("headers", F.col("headers")["WARC-Refers-To"].alias("id"), F.col("headers")["WARC-Payload-Digest"].alias("digest"))
+    digest = F.col("headers")["WARC-Payload-Digest"].alias("digest")
+    named = records.where(revisit).select("headers", F.col("headers")["WARC-Refers-To"].alias("id"), digest)
     wanted = named.select("id", "digest").distinct()
-    kept = records.where(~revisit).select(F.col("headers")["WARC-Record-ID"].alias("id"), F.col("headers")["WARC-Payload-Digest"].alias("digest"), "payload")
+    kept = records.where(~revisit).select(F.col("headers")["WARC-Record-ID"].alias("id"), digest, *values)
     once = kept.join(wanted, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
-    return records.where(~revisit).unionByName(named.join(once, ["id", "digest"]).select("headers", "payload"))
+    return records.where(~revisit).unionByName(named.join(once, ["id", "digest"]).select("headers", *values))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +123,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     def page(name):
         return F.regexp_extract(F.col("headers")[name], "^<urn:page:(.*)>$", 1).try_cast("long")
 
-    return restore(read_archive(spark, path)).select(
-        page("WARC-Record-ID").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"), F.col("headers")["WARC-Type"].alias("record_type"),
-        page("WARC-Refers-To").alias("refers_to"))
+    stored = read_archive(spark, path).select(
+        "headers", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    return restore(stage(stored, "archived-payloads")).select(
+        page("WARC-Record-ID").alias("page_id"), "payload_bytes", "payload_digest",
+        F.col("headers")["WARC-Type"].alias("record_type"), page("WARC-Refers-To").alias("refers_to"))

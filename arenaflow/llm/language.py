@@ -43,9 +43,10 @@ def profile(text: str | None) -> np.ndarray | None:
 def fit_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, steps: int = 150) -> np.ndarray:
     """Weights (the last is the intercept) of a linear support vector machine with squared hinge loss."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    y = np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    w = past = np.zeros(x.shape[1])
+    # All in single precision: a mixed product would copy x to double precision in every step.
+    y = np.where(positive, 1, -1).astype(np.float32)
+    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
+    w = past = np.zeros(x.shape[1], np.float32)
     rate = 1 / (1 + 4 * cost)
     for step in range(steps):  # accelerated gradient descent
         ahead = w + step / (step + 3) * (w - past)

@@ -67,13 +67,6 @@ def step_summary(wire: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS) ->
     )
 
 
-def partition_state(summary: DataFrame) -> DataFrame:
-    """Per partition: greatest usable event time and last arrival so far."""
-    return summary.groupBy("topic", "partition_id").agg(
-        F.max("step_max_et").alias("run_max_et"), F.max("last_at").alias("last_at")
-    )
-
-
 def watermark_candidates(summary: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
                          out_of_order_seconds: int = OUT_OF_ORDER_SECONDS, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Candidate watermark at the last arrival of each step: the minimum, over
@@ -98,27 +91,17 @@ def watermark_candidates(summary: DataFrame, step_seconds: int = WATERMARK_STEP_
     ).select("step", (F.col("min_et") - F.make_dt_interval(secs=F.lit(out_of_order_seconds))).alias("candidate"))
 
 
-def watermarks(wire: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS, seed: DataFrame | None = None) -> DataFrame:
+def watermarks(summary: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS) -> DataFrame:
     """Watermark per ingest step: one row per step with arrivals.
 
     Columns step, watermark. watermark is what records arriving in that step
     see: the greatest candidate reached at the last arrival of an earlier
     step (see watermark_candidates). NULL until a watermark exists; it never
-    decreases. seed carries the partition state of earlier input (topic,
-    partition_id, run_max_et, last_at), as a stream does between micro-batches.
+    decreases.
 
     Works on a summary of one row per (topic, partition, step), never on the
-    records themselves.
+    records themselves (see step_summary).
     """
-    summary = step_summary(wire, step_seconds)
-    if seed is not None:
-        seeded = seed.select(
-            "topic", "partition_id", _step(F.col("last_at"), step_seconds).alias("step"),
-            F.col("run_max_et").alias("step_max_et"), "last_at",
-        )
-        summary = summary.unionByName(seeded).groupBy("topic", "partition_id", "step").agg(
-            F.max("step_max_et").alias("step_max_et"), F.max("last_at").alias("last_at")
-        )
     return max_before(watermark_candidates(summary, step_seconds), "step", "candidate", "watermark").select("step", "watermark")
 
 
@@ -130,29 +113,47 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
 
 
 def with_watermark(rows: DataFrame, marks: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
-                   broadcast_marks: bool = True, floor: Column | None = None) -> DataFrame:
-    """Attach the watermark each row saw at its arrival; floor is the value
-    reached by earlier input (a stream's previous micro-batches)."""
+                   broadcast_marks: bool = True) -> DataFrame:
+    """Attach the watermark each row saw at its arrival."""
     m = F.broadcast(marks) if broadcast_marks else marks
-    joined = rows.withColumn("step", _step(F.col("ingested_at"), step_seconds)).join(m, "step", "left").drop("step")
-    if floor is not None:
-        joined = joined.withColumn("watermark", F.greatest(F.col("watermark"), floor))
-    return joined
+    return rows.withColumn("step", _step(F.col("ingested_at"), step_seconds)).join(m, "step", "left").drop("step")
 
 
 def classify_late(kept: DataFrame, marks: DataFrame, step_seconds: int = WATERMARK_STEP_SECONDS,
                   allowed_lateness_seconds: int = ALLOWED_LATENESS_SECONDS, broadcast_marks: bool = True,
-                  floor: Column | None = None, keep_watermark: bool = False) -> DataFrame:
+                  keep_watermark: bool = False) -> DataFrame:
     """Flag kept facts whose event time is older than watermark - lateness.
 
     Never late before a watermark exists. Late facts are kept, only flagged.
     """
-    joined = with_watermark(kept, marks, step_seconds, broadcast_marks, floor)
+    joined = with_watermark(kept, marks, step_seconds, broadcast_marks)
     late = F.col("event_time") < F.col("watermark") - F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
     flagged = joined.withColumn("excessively_late", F.coalesce(late, F.lit(False)))
     return flagged if keep_watermark else flagged.drop("watermark")
 
 
+def small_marks(marks: DataFrame) -> bool:
+    """Whether a watermark table is small enough to be broadcast; its rows are counted."""
+    return marks.limit(MAX_BROADCAST_STEPS + 1).count() <= MAX_BROADCAST_STEPS
+
+
+def as_facts(flagged: DataFrame, processed_at: Column) -> DataFrame:
+    """Canonical facts with the typed envelope columns beside them."""
+    return flagged.select(
+        "namespace", "run_id", "event_id", F.col("body").alias("envelope"), "topic", "partition_id",
+        "kafka_offset", "ingested_at", processed_at.alias("processed_at"), "excessively_late",
+        F.lit(None).cast("timestamp").alias("corrected_at"), *EVENT_COLUMNS,
+    )
+
+
+def as_rejections(wire: DataFrame, processed_at: Column) -> DataFrame:
+    """The rejected records among checked wire rows; an unusable namespace is replaced by a fixed name."""
+    ns = F.when(F.col("namespace").rlike(C.NAMESPACE_PATTERN), F.col("namespace")).otherwise(F.lit(C.INVALID_NAMESPACE))
+    return wire.filter(F.col("reason").isNotNull()).select(
+        ns.alias("namespace"), "topic", "partition_id", "kafka_offset", "reason", "body", processed_at.alias("processed_at")
+    )
+
+
 WINDOW_COUNT_SECONDS = 10
 
 
@@ -188,27 +189,15 @@ class Ingest:
     def valid(self) -> DataFrame:
         return self.wire.filter(F.col("reason").isNull())
 
-    @property
-    def rejected(self) -> DataFrame:
-        return self.wire.filter(F.col("reason").isNotNull())
-
     @property
     def facts(self) -> DataFrame:
         """Canonical facts with the typed envelope columns beside them."""
         kept = first_arrivals(self.valid)
-        flagged = classify_late(kept, self.marks, broadcast_marks=self.broadcast_marks)
-        return flagged.select(
-            "namespace", "run_id", "event_id", F.col("body").alias("envelope"), "topic", "partition_id",
-            "kafka_offset", "ingested_at", self.as_of.alias("processed_at"), "excessively_late",
-            F.lit(None).cast("timestamp").alias("corrected_at"), *EVENT_COLUMNS,
-        )
+        return as_facts(classify_late(kept, self.marks, broadcast_marks=self.broadcast_marks), self.as_of)
 
     @property
     def rejections(self) -> DataFrame:
-        ns = F.when(F.col("namespace").rlike(C.NAMESPACE_PATTERN), F.col("namespace")).otherwise(F.lit(C.INVALID_NAMESPACE))
-        return self.rejected.select(
-            ns.alias("namespace"), "topic", "partition_id", "kafka_offset", "reason", "body", self.as_of.alias("processed_at")
-        )
+        return as_rejections(self.wire, self.as_of)
 
     def counters(self) -> DataFrame:
         """validated, rejected, duplicates and late over the whole ingest."""
@@ -238,11 +227,10 @@ def ingest(records: DataFrame, as_of: AsOf = None, stage=None) -> Ingest:
     wire = checked_wire(records)
     if stage is not None:
         wire = stage(wire)
-    marks = watermarks(wire)
+    marks = watermarks(step_summary(wire))
     if stage is not None:
         marks = stage(marks)
-    small = marks.limit(MAX_BROADCAST_STEPS + 1).count() <= MAX_BROADCAST_STEPS
-    return Ingest(wire=wire, marks=marks, as_of=as_of_col(as_of), broadcast_marks=small)
+    return Ingest(wire=wire, marks=marks, as_of=as_of_col(as_of), broadcast_marks=small_marks(marks))
 
 
 def fact_columns(facts: DataFrame) -> DataFrame:

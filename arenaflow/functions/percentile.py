@@ -1,29 +1,44 @@
-"""Exact continuous percentile that survives hot groups.
+"""Exact continuous percentiles that survive hot groups.
 
-Values are first counted per (group, value), which collapses repeats before
-the shuffle; each group then walks its distinct values in order with a
-running count. Memory per group is bounded by its distinct values, not by its
-rows, so a group holding a third of all observations still fits.
+A sketch of each group brackets the wanted rank first. Values below the
+bracket are only counted and those above it left out, so that of a group
+holding a third of all observations a few thousandths are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ACCURACY = 10_000  # a sketched rank is off by at most n / ACCURACY
+MARGIN = 0.002  # the bracket reaches so far to either side of p, 20 times the sketch's error
+SMALL = 10_000  # groups up to this size, where the margin is a few rows, are sorted whole
+
+
 def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float, out: str,
-                     count_out: str | None = None) -> DataFrame:
+                     count_out: str | None = None, small: int = SMALL) -> DataFrame:
     """Per group: the p-th continuous percentile of value, interpolating
     linearly at position p x (n - 1) of the sorted values (repeats kept)."""
-    counted = df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("_c"))
+    values = df.filter(F.col(value).isNotNull()).select(*groups, value)
+    sketch = F.percentile_approx(value, [max(0.0, p - MARGIN), min(1.0, p + MARGIN)], ACCURACY)
+    bounds = values.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(
+        F.count("*").alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"), sketch.alias("_q")
+    ).withColumns({
+        "_low": F.when((F.col("_n") > small) & (p > MARGIN), F.col("_q")[0]).otherwise(F.col("_min")),
+        "_high": F.when((F.col("_n") > small) & (p < 1 - MARGIN), F.col("_q")[1]).otherwise(F.col("_max")),
+    })
+    same = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups))
+    near = values.join(bounds, same).filter(F.col(value) <= F.col("_high"))
+    # All values below the bracket become one NULL entry, which sorts first and carries their count.
+    kept = F.when(F.col(value) >= F.col("_low"), F.col(value)).alias(value)
+    counted = near.groupBy(*groups, "_n", kept).agg(F.count("*").alias("_c"))
     ordered = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*groups)
-    ranked = counted.select(
-        *groups, value, "_c", F.sum("_c").over(ordered).alias("_cum"), F.sum("_c").over(whole).alias("_n")
-    )
+    ranked = counted.select(*groups, value, "_c", "_n", F.sum("_c").over(ordered).alias("_cum"))
     pos = F.lit(p) * (F.col("_n") - 1)
     lo, hi = F.floor(pos), F.ceil(pos)
 

@@ -89,6 +89,26 @@ def test_exact_percentile_matches_brute_force(spark):
     assert float(np.percentile([10, 20, 30, 40], 95)) == pytest.approx(38.5)
 
 
+@pytest.mark.parametrize("p", [0.0, 0.001, 0.5, 0.95, 1.0])
+def test_bracketed_percentile_of_hot_groups(spark, p):
+    rng = random.Random(4)
+    groups = {"spread": [rng.lognormvariate(3, 2) for _ in range(20_000)], "tied": [7.0] * 15_000 + [rng.random() * 9 for _ in range(5000)],
+              None: [float(i) for i in range(12_000)], "few": [1.0, 2.0]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g STRING, v DOUBLE")
+    got = {r["g"]: (r["p"], r["n"]) for r in exact_percentile(df, ["g"], "v", p, "p", "n").collect()}
+    assert got == {g: (pytest.approx(brute_percentile(values, p)), len(values)) for g, values in groups.items()}
+
+
+def test_ingest_totals_and_delay_percentiles(spark):
+    now = T0 + dt.timedelta(seconds=100)
+    rows = [(late, corrected, T0 + dt.timedelta(seconds=processed), T0 + dt.timedelta(seconds=emitted), T0)
+            for late, corrected, processed, emitted in [(False, None, 90, 80), (True, None, 100, 80), (True, T0, 20, 0)]]
+    facts = spark.createDataFrame(rows, "excessively_late BOOLEAN, corrected_at TIMESTAMP, processed_at TIMESTAMP, emitted_at TIMESTAMP, event_time TIMESTAMP")
+    assert tuple(ME.ingest_totals(facts, spark.range(4)).first()) == (3, 1, 4)
+    assert tuple(ME.delay_percentiles(facts, F.lit(now)).first()) == pytest.approx((19.5, 99.5))
+    assert tuple(ME.delay_percentiles(facts.limit(0), F.lit(now)).first()) == (None, None)
+
+
 def test_global_percentile_matches_brute_force(spark):
     from arenaflow.functions.percentile import global_percentile
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from arenaflow.operators import marts, reports
 
@@ -99,3 +100,33 @@ def test_server_measures(health):
     assert values(reports.server_series(health), "server_id", "window_start", "packet_loss_pct", "tick_budget_ratio") == [
         ("s1", T0, 4.0, 2.0), ("s1", T1, 0.0, 1.0), ("s2", T0, None, None)]
     assert values(reports.incident_windows(health), "server_id", "window_start") == [("s1", T0)]
+
+
+def test_freshness_counts_pending_late_facts(spark):
+    rows = [(T0, T1, True, None), (T1, T0, True, T1), (T0, T0, False, None)]
+    facts = spark.createDataFrame([RUN + r for r in rows], "namespace string, run_id string, event_time timestamp, processed_at timestamp, "
+                                  "excessively_late boolean, corrected_at timestamp")
+    assert values(marts.freshness(facts, F.lit(T1)), "source_last_event_at", "processed_at", "pending_late") == [(T1, T1, 1)]
+
+
+@pytest.mark.parametrize("status, collected, checkpoint_age, stale", [
+    ("running", 20, 60.0, False), ("running", 21, 5.0, True), ("provisional", 5, 61.0, True), ("final", 99, 99.0, False)])
+def test_only_active_runs_go_stale(spark, status, collected, checkpoint_age, stale):
+    now = T0 + dt.timedelta(seconds=100)
+    fresh = spark.createDataFrame([(*RUN, T0)], "namespace string, run_id string, processed_at timestamp")
+    overview = spark.createDataFrame([(*RUN, status)], "namespace string, run_id string, status string")
+    samples = [(now - dt.timedelta(seconds=collected), "checkpoint_age_seconds", checkpoint_age), (now + dt.timedelta(seconds=1), "later", 0.0)]
+    metrics = spark.createDataFrame(samples, "sampled_at timestamp, metric string, value double")
+    found = reports.staleness(fresh, overview, metrics, F.lit(now))
+    assert values(found, "data_age_seconds", "collection_age_seconds", "stale") == [(100, collected, stale)]
+
+
+def test_server_health_joins_regions_and_session_counts(spark):
+    ids = "namespace string, run_id string, server_id string"
+    names = [c for c in marts.SERVER_HEALTH_COLUMNS[4:] if not c.startswith("current_") and c != "mart_updated_at"]
+    windows = spark.createDataFrame([RUN + (s,) for s in ("s1", "s2", "s3")], ids).select("*", *(F.lit(1).alias(c) for c in names))
+    servers = spark.createDataFrame([RUN + r for r in [("s1", "eu"), ("s1", "us"), ("s2", "eu")]], f"{ids}, region string")
+    counts = spark.createDataFrame([(*RUN, "s1", 7, 5)], f"{ids}, connections bigint, online_players bigint")
+    found = marts.server_health(windows, servers, counts, F.lit(T0))
+    assert values(found, "server_id", "region", "current_connections", "current_online_players") == [
+        ("s1", "eu", 7, 5), ("s1", "us", 7, 5), ("s2", "eu", 0, 0)]

@@ -6,6 +6,9 @@ failed write leaves no files because Spark commits a job's files together.
 Tables that are rewritten (history, window counts, metrics) keep versions
 side by side and switch a small pointer once a new version is complete, since
 a job cannot overwrite the folder it reads.
+
+Facts lie in folders by a hash of their run, so that a batch is compared only
+with stored facts of its own runs' folders.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,6 +41,12 @@ METRICS_DDL = "sampled_at TIMESTAMP, metric STRING, labels MAP<STRING, STRING>,
 LEDGER_DDL = "batch_id STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, details MAP<STRING, STRING>"
 FACT_KEY = ["namespace", "run_id", "event_id"]
 COORDINATES = ["topic", "partition_id", "kafka_offset"]
+RUN_BUCKETS = 64
+
+
+def run_bucket() -> Column:
+    """The folder number of a fact's run."""
+    return F.pmod(F.xxhash64("namespace", "run_id"), F.lit(RUN_BUCKETS)).cast("int")
 
 
 class Store:
@@ -63,7 +72,13 @@ class Store:
 
     # Append-only tables.
     def facts(self) -> DataFrame:
-        return self._read(self.path("facts"), FACTS_DDL)
+        return self._facts().drop("batch", "run_bucket")
+
+    def _facts(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.path("facts"))
+        except AnalysisException:
+            return self.spark.createDataFrame([], f"{FACTS_DDL}, batch STRING, run_bucket INT")
 
     def rejections(self) -> DataFrame:
         return self._read(self.path("rejections"), REJECTIONS_DDL)
@@ -71,17 +86,22 @@ class Store:
     def corrections(self) -> DataFrame:
         return self._read(self.path("corrections"), CORRECTIONS_DDL)
 
+    def fact_keys(self, buckets: list[int]) -> DataFrame:
+        """Identities of the stored facts in the given run folders; no other folder is read."""
+        return self._facts().filter(F.col("run_bucket").isin(buckets)).select(*FACT_KEY)
+
     def append_facts(self, facts: DataFrame) -> DataFrame:
         """Append facts whose identity is new; the first stored copy wins for good.
 
-        The anti-join reads only stored facts of the runs present in the batch.
-        Returns the rows that were new (as read back from the written batch).
+        Only the stored folders of the batch's runs are read. Returns the rows
+        that were new (as read back from the written batch).
         """
-        stored = self.facts()
-        runs = facts.select("namespace", "run_id").distinct()
-        known = stored.join(runs, ["namespace", "run_id"], "left_semi").select(*FACT_KEY)
-        new = facts.join(known, FACT_KEY, "left_anti")
-        return self._append(new, "facts")
+        batch = facts.withColumn("run_bucket", run_bucket())
+        buckets = [r[0] for r in batch.select("run_bucket").distinct().collect()]  # at most RUN_BUCKETS
+        new = batch.join(self.fact_keys(buckets), FACT_KEY, "left_anti").hint("rebalance", "run_bucket")
+        target = f"{self.path('facts')}/batch={uuid.uuid4().hex}"
+        new.write.mode("errorifexists").partitionBy("run_bucket").parquet(target)
+        return self.spark.read.schema(new.schema).parquet(target).drop("run_bucket")
 
     def append_rejections(self, rejections: DataFrame) -> DataFrame:
         """Store each source coordinate's rejection once."""
@@ -103,7 +123,7 @@ class Store:
         version = self._current_version(name)
         if version is None:
             return self.spark.createDataFrame([], ddl)
-        return self.spark.read.parquet(f"{self.path(name)}/{version}")
+        return self._read(f"{self.path(name)}/{version}", ddl)
 
     def _current_version(self, name: str) -> str | None:
         try:
@@ -136,14 +156,22 @@ class Store:
         return self.current("metrics", METRICS_DDL)
 
     def append_metrics(self, samples: DataFrame) -> DataFrame:
-        """Add samples whose (sampled_at, metric, labels) key is not stored yet."""
+        """Add samples whose (sampled_at, metric, labels) key is not stored yet; returns all samples.
+
+        Only stored samples from the batch's span of time are compared, and nothing stored is rewritten.
+        """
         from arenaflow.functions.json import labels_text
 
         key = ["sampled_at", "metric", "_labels"]
-        stored = self.metrics().withColumn("_labels", labels_text(F.col("labels")))
         fresh = samples.withColumn("_labels", labels_text(F.col("labels"))).dropDuplicates(key)
-        new = fresh.join(stored.select(*key), key, "left_anti").drop("_labels")
-        return self.replace("metrics", stored.drop("_labels").unionByName(new))
+        version = self._current_version("metrics")
+        if version is None:
+            return self.replace("metrics", fresh.drop("_labels"))
+        first, last = samples.agg(F.min("sampled_at"), F.max("sampled_at")).first()
+        stored = self.metrics().filter(F.col("sampled_at").between(F.lit(first), F.lit(last)))
+        known = stored.withColumn("_labels", labels_text(F.col("labels"))).select(*key)
+        self._append(fresh.join(known, key, "left_anti").drop("_labels"), f"metrics/{version}")
+        return self.metrics()
 
     def expire_metrics(self, keep: DataFrame) -> DataFrame:
         return self.replace("metrics", keep)

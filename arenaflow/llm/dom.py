@@ -10,6 +10,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 # Elements whose text is never part of a page's main text.
 SILENT = set("button head iframe noscript object script select style svg template textarea title".split())
+# What can stand in a head; anything else ends it and begins the body.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # What closes an open paragraph or item when it begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "body", "html"}
@@ -53,7 +55,13 @@ class Page(HTMLParser):
         self.close()
         self._measure()
 
+    def _end_head(self):
+        while self.elements[self.open[-1]].tag == "head":
+            self._pop(len(self.open) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in ("html", "body") and len(self.open) <= 2:
             self.elements[0].attrs = self.elements[0].attrs + attrs
             return
@@ -92,6 +100,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.silent:
             self.text.append((self.open[-1], data))
             self.elements[self.open[-1]].own += len(data.strip())

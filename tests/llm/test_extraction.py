@@ -1,6 +1,7 @@
 """Main text of made-up pages with menus, notices, adverts, comments and broken markup."""
 
 from arenaflow.llm import extraction
+from arenaflow.llm.dom import Page
 
 PAGE = """<html><head><title>No</title><script>var t="</p>";</script></head><body><div id="cookie-banner">We use cookies</div>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="content"><article><h1>A title</h1><p>First <b>bold</b>paragraph &amp; some more
@@ -15,3 +16,15 @@ def test_main_text(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string"), extraction.trained(spark)).collect()}
     assert found[1] == "A title First boldparagraph & some more text, which goes on. Second one, that says a bit more about it."
     assert found[2] == found[3] == "" and len(found) == 5
+
+
+def test_a_head_without_end_tag_ends_where_the_body_begins(spark):
+    pages = [(1, "u", PAGE), (2, "u", PAGE.replace("</head>", "")), (3, "u", PAGE.replace("</head><body>", ""))]
+    found = {r["page_id"]: r["text"] for r in extraction.extract(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), extraction.trained(spark)).collect()}
+    assert found[1] and found[1] == found[2] == found[3]
+
+
+def test_bare_text_ends_a_head_but_its_own_elements_do_not():
+    page = Page("<head><title>No</title>\n<noscript><img><p>No</p></noscript><style>p {}</style>\nYes <b>it is</b>")
+    assert "".join(text for _, text in page.text).split() == ["Yes", "it", "is"]

@@ -1,12 +1,12 @@
-"""License notices in documents: MinHash bands retrieve templates, exact containment confirms them."""
+"""License notices in documents, by the exact share of a template that any window of a text holds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenaflow.llm.common import small_side, table
-from arenaflow.llm.windows import reference_windows, shingles
+from arenaflow.llm.windows import shingles
 from arenaflow.session import stage
 
 # Common notices by SPDX identifier.
@@ -26,16 +26,7 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
 ]
-BANDS, ROWS = 16, 2  # texts of similarity 0.8 share a band with probability 1 - (1 - 0.8^2)^16, over 0.9999999
-
-
-def bands(hashes: Column) -> Column:
-    """Band keys of a list of shingle hashes: each covers the minima under ROWS hash functions."""
-    def least(k):
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, k)))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                       lambda b: F.xxhash64(b, *(least(b * ROWS + r) for r in range(ROWS))))
+PLACE = ["doc_id", "content", "template"]
 
 
 def licensed(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
@@ -43,19 +34,57 @@ def licensed(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataF
 
     Returns one row per document and license: doc_id, license, the first place of the best matching
     template (start_shingle, counted from 0) and containment, the share of that template's distinct
-    five-word shingles that the window holds, at least `least`. Texts without words match nothing, a
-    template with fewer than five words only a text with the same words. Repeated doc_ids count as one
-    document; null ids and licenses are kept as null.
+    five-word shingles that a window of its length holds, at least `least`. Every window counts. Where
+    templates match the same words, the one that explains most of them is kept, so a notice is not also
+    reported as a similar license. Texts without words match nothing, a template with fewer than five
+    words only a text with the same words. Repeated doc_ids count as one document; null ids and licenses
+    are kept as null.
     """
-    marked = stage(templates.select("license", shingles(F.col("text")).alias("own")).where(F.size("own") > 0), "templates")
-    index = marked.withColumn("band", F.explode(bands(F.col("own"))))
-    windows = reference_windows(docs, marked.select(F.col("own").alias("hashes"))).withColumn("band", F.explode(bands(F.col("hashes"))))
-    share = F.size(F.array_intersect("own", "hashes")) / F.size(F.array_distinct("own"))
-    found = windows.join(small_side(index), "band").select("doc_id", "license", "start", share.alias("containment"))
-    return (found.where(F.col("containment") >= least).groupBy("doc_id", "license")
+    own = templates.select("license", shingles(F.col("text")).alias("own")).where(F.size("own") > 0)
+    marks = stage(own.select(F.xxhash64("license", "own").alias("template"), "license", F.size("own").alias("n"),
+                             F.size(F.array_distinct("own")).alias("size"), F.explode(F.array_distinct("own")).alias("hash")).distinct(), "marks")
+    words = docs.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(shingles(F.col("text"))).alias("at", "hash"))
+    hits = stage(words.join(small_side(marks), "hash"), "hits")
+    places = stage(_places(hits, least), "places")
+
+    # Places and hits meet in stretches of a template's length; a place reaches into two of them.
+    reach = places.withColumn("stretch", F.explode(F.array(F.floor(F.col("start") / F.col("n")), F.floor(F.col("start") / F.col("n")) + 1)))
+    at = hits.select(*(F.col(c).alias(f"hit_{c}") for c in PLACE), "at", F.floor(F.col("at") / F.col("n")).alias("hit_stretch")).distinct()
+    same = F.col("stretch") == F.col("hit_stretch")
+    for c in PLACE:
+        same = same & F.col(c).eqNullSafe(F.col(f"hit_{c}"))
+    held = reach.join(at, same).where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + F.col("n")))
+    rank = F.struct("held", "containment")
+    best = F.max(rank).over(Window.partitionBy("doc_id", "content", "at"))
+    kept = (held.withColumn("best", (best == rank).cast("int")).groupBy(*PLACE, "license", "start", "containment")
+            .agg(F.avg("best").alias("share")).where("share >= 0.5"))
+    return (kept.groupBy("doc_id", "license")
             .agg(F.max_by(F.col("start"), F.struct("containment", -F.col("start"))).alias("start_shingle"), F.max("containment").alias("containment")))
 
 
+def _places(hits: DataFrame, least: float) -> DataFrame:
+    """Windows that hold more of a template than those beside them, and at least the share `least`.
+
+    A shingle counts once in a window, at its last occurrence there. So each hit counts for one range of
+    window starts, and a running sum over the ends of these ranges gives the count of every window.
+    """
+    following = F.lead("at").over(Window.partitionBy(*PLACE, "hash").orderBy("at"))
+    first = F.greatest(F.lit(0), F.col("at") - F.col("n") + 1)
+    after = F.greatest(F.lit(0), F.least(F.col("at"), F.col("following") - F.col("n")) + 1)
+    enough = hits.groupBy(*PLACE).agg(F.count_distinct("hash").alias("found"), F.max("size").alias("size")).where(F.col("found") / F.col("size") >= least)
+    near = hits.join(enough.select("template", F.col("doc_id").alias("id"), F.col("content").alias("of")).withColumnRenamed("template", "like"),
+                     F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of")) & (F.col("template") == F.col("like")), "left_semi")
+    ends = near.withColumn("following", following).select(*PLACE, "license", "n", "size", F.inline(F.array(
+        F.struct(first.alias("start"), F.lit(1).alias("change")), F.struct(after.alias("start"), F.lit(-1).alias("change")))))
+    steps = ends.groupBy(*PLACE, "license", "n", "size", "start").agg(F.sum("change").alias("change")).where("change <> 0")
+    order = Window.partitionBy(*PLACE).orderBy("start")
+    counted = steps.withColumn("held", F.sum("change").over(order)).withColumn("next", F.lead("start").over(order))
+    peak = (F.col("change") > 0) & (F.lead("change").over(order) < 0)
+    return (counted.withColumn("peak", peak).withColumn("containment", F.col("held") / F.col("size"))
+            .where(F.col("peak") & (F.col("containment") >= least))
+            .select(*PLACE, "license", "n", "held", "containment", (F.col("next") - 1).cast("int").alias("start")))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices found in every document."""
     return licensed(table(spark, folder, "documents").select("doc_id", "text"), spark.createDataFrame(NOTICES, "license string, text string"))

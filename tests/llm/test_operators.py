@@ -115,6 +115,42 @@ def test_benchmark_items_and_licenses_are_found(spark, rows):
     assert [(r["doc_id"], r["license"]) for r in licenses.licensed(table, notices).collect()] == [(6, "MIT")]
 
 
+def test_similar_notices_are_told_apart_at_every_place(spark):
+    gpl = "This work is licensed under the GNU General Public License, version {}."
+    filler = sentence(random.Random(4), 40)
+    texts = [gpl.format(3), gpl.format(2), f"{gpl.format(3)} {filler} {gpl.format(2)}", f"{filler} {gpl.format(2)} {filler} {gpl.format(2)}", filler]
+    docs = spark.createDataFrame([(i if i else None, t) for i, t in enumerate(texts)] * 2, "doc_id long, text string")
+    found = licenses.licensed(docs, spark.createDataFrame(licenses.NOTICES, "license string, text string")).collect()
+    assert {(r["doc_id"], r["license"], r["start_shingle"], r["containment"]) for r in found} == {
+        (None, "GPL-3.0-only", 0, 1), (1, "GPL-2.0-only", 0, 1), (2, "GPL-3.0-only", 0, 1), (2, "GPL-2.0-only", 52, 1), (3, "GPL-2.0-only", 40, 1)}
+    assert len(found) == 5
+
+
+def test_containment_equals_brute_force_over_all_windows(spark):
+    rng = random.Random(6)
+    words = [w for w in dict.fromkeys(sentence(rng, 90).split())]
+    template = words[:40] + words[:8] + words[40:60]
+    texts = []
+    for _ in range(40):
+        text = list(template)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randint(0, 2)] = rng.choices(words, k=rng.randint(0, 3))
+        texts.append(rng.choices(words, k=rng.randint(0, 9)) + text + rng.choices(words, k=rng.randint(0, 9)))
+
+    def parts(text):
+        return [tuple(text[i:i + 5]) for i in range(len(text) - 4)]
+
+    own, expected = parts(template), {}
+    for i, text in enumerate(map(parts, texts)):
+        best = max(len(set(own) & set(text[s:s + len(own)])) for s in range(len(text))) / len(set(own))
+        if best >= 0.8:
+            expected[i] = best
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = licenses.licensed(docs, spark.createDataFrame([("own", " ".join(template))], "license string, text string")).collect()
+    assert {r["doc_id"]: r["containment"] for r in found} == expected and 5 < len(expected) < 40
+
+
 def test_next_row_and_sketches(spark, rows, docs, monkeypatch):
     monkeypatch.setattr(sketches, "BUCKET_ROWS", 7)
     found = {r["doc_id"]: r["next_text"] for r in sketches.with_next(docs.select("doc_id", "text"), ["text"]).collect()}

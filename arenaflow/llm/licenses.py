@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,22 +11,26 @@ from arenaflow.llm.common import small_side, table
 from arenaflow.llm.windows import shingles
 from arenaflow.session import stage
 
+GNU = {"GPL": ("General", ["1", "2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
+GNU_VERSIONS = [(f"{short}-{v if '.' in v else v + '.0'}", f"GNU {name} Public License", v) for short, (name, versions) in GNU.items() for v in versions]
+GNU_VERSIONS.append(("LGPL-2.0", "GNU Library General Public License", "2"))
+# Creative Commons licenses, version 4.0, by the short and the long form of their conditions.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+           "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 # Common notices by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    *((f"{spdx}-only", f"This work is licensed under the {name}, version {v}.") for spdx, name, v in GNU_VERSIONS),
+    *((f"{spdx}-only", f"under the terms of the {name} version {v} as published by the Free Software Foundation") for spdx, name, v in GNU_VERSIONS),
+    *((f"{spdx}-or-later", f"under the terms of the {name} as published by the Free Software Foundation, either version {v} of the License")
+      for spdx, name, v in GNU_VERSIONS),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in COMMONS),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in COMMONS.items()),
 ]
 PLACE = ["doc_id", "content", "template"]
 
@@ -85,6 +91,12 @@ def _places(hits: DataFrame, least: float) -> DataFrame:
             .select(*PLACE, "license", "n", "held", "containment", (F.col("next") - 1).cast("int").alias("start")))
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """The common notices and the whole license texts, each with its SPDX identifier."""
+    texts = [f for f in resources.files("arenaflow.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt")]
+    return NOTICES + sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in texts)
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """License notices found in every document."""
-    return licensed(table(spark, folder, "documents").select("doc_id", "text"), spark.createDataFrame(NOTICES, "license string, text string"))
+    """License notices and texts found in every document."""
+    return licensed(table(spark, folder, "documents").select("doc_id", "text"), spark.createDataFrame(known_templates(), "license string, text string"))

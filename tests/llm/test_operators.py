@@ -126,6 +126,18 @@ def test_similar_notices_are_told_apart_at_every_place(spark):
     assert len(found) == 5
 
 
+def test_whole_license_texts_and_standard_headers_are_told_apart(spark):
+    header = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License
+        as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    texts = [t for t in licenses.known_templates() if t not in licenses.NOTICES]
+    texts += [("GPL-2.0-or-later", header.format("General", 2)), ("GPL-3.0-or-later", header.format("General", 3)),
+              ("LGPL-2.1-or-later", header.format("Lesser General", "2.1")), ("AGPL-3.0-or-later", header.format("Affero General", 3))]
+    docs = spark.createDataFrame([(i, f"Copyright (c) A. Name\n{t}\nint main() {{}}") for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = licenses.licensed(docs, spark.createDataFrame(licenses.known_templates(), "license string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+    assert {"ISC", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "AGPL-3.0-only", "LGPL-2.1-only"} < {name for name, _ in texts}
+
+
 def test_containment_equals_brute_force_over_all_windows(spark):
     rng = random.Random(6)
     words = [w for w in dict.fromkeys(sentence(rng, 90).split())]

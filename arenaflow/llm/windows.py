@@ -28,20 +28,35 @@ def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
                     lambda i: F.xxhash64(F.slice(w, i, words)))))
 
 
-def reference_windows(docs: DataFrame, references: DataFrame) -> DataFrame:
-    """Windows of docs(doc_id, text) as long as a reference and lined up with it, as (doc_id, start, n, hashes).
-
-    references has the `hashes` of each reference text. Wherever a document and a reference share a
-    shingle, the window of the reference's length that puts the two shingles on each other is taken;
-    overlapping windows are all kept. A window that shares no shingle with a reference has similarity
-    zero to it, so nothing that could match is left out. start counts the document's shingles from 0,
-    n the reference's shingles.
+def reference_windows(docs: DataFrame, references: DataFrame, least: float) -> DataFrame:
+    """Windows of docs(doc_id, text) that can reach the similarity `least` to a reference, as (doc_id, start, n, hashes).
+
+    references has the `hashes` of each reference text. A window has as many shingles as a reference, or
+    fewer at the end of a text. One that is similar enough shares at least `least` of the reference's
+    shingles. A shared shingle lines the reference up with one start. Moving a window towards the starts
+    of its shared shingles loses none of them, so the best window starts between the smallest and the
+    largest such start; all of these are taken. At the end of a text a later start makes the window
+    shorter, so starts up to the last shared shingle are taken too. start counts the document's shingles
+    from 0, n the reference's shingles.
     """
     marks = stage(references.select(F.size("hashes").alias("n"), F.posexplode("hashes").alias("offset", "hash")).distinct(), "marks")
     hits = docs.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("at", "hash")).join(small_side(marks), "hash")
-    starts = hits.groupBy("doc_id").agg(F.collect_set(F.struct(F.greatest(F.lit(0), F.col("at") - F.col("offset")).alias("start"), "n")).alias("starts"))
-    starts = stage(starts.withColumnRenamed("doc_id", "hit_id"), "windows")
-    found = docs.join(small_side(starts, 100_000), F.col("doc_id").eqNullSafe(F.col("hit_id")))
-    cut = once(shingles(F.col("text")), lambda h: F.transform("starts", lambda w: F.struct(
-        w["start"].alias("start"), w["n"].alias("n"), F.slice(h, w["start"] + 1, w["n"]).alias("hashes"))))
+    # Windows that start in a stretch of n shingles end in the next one at the latest.
+    stretch = F.floor(F.col("at") / F.col("n")).cast("int")
+    near = hits.select("doc_id", "n", "at", (F.col("at") - F.col("offset")).alias("aligned"), F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    spans = (near.where("stretch >= 0").groupBy("doc_id", "n", "stretch")
+             .agg(F.count_distinct("at").alias("shared"), F.min("aligned").alias("low"), F.max("aligned").alias("high"), F.max("at").alias("last"))
+             .where(F.col("shared") >= least * F.col("n")))
+    spans = spans.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("n", "stretch", "low", "high", "last")).alias("spans"))
+    found = docs.join(small_side(stage(spans, "windows"), 100_000), F.col("doc_id").eqNullSafe(F.col("hit_id")))
+
+    def starts(w, size):
+        shortest = F.ceil(least * w["n"]).cast("int")
+        high = F.when(w["last"] + w["n"] > size, F.greatest(w["high"], F.least(w["last"], size - shortest))).otherwise(w["high"])
+        first = F.greatest(w["low"], w["stretch"] * w["n"])
+        last = F.least(F.greatest(high, F.lit(0)), (w["stretch"] + 1) * w["n"] - 1)
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+    cut = once(shingles(F.col("text")), lambda h: F.flatten(F.transform("spans", lambda w: F.transform(starts(w, F.size(h)), lambda s: F.struct(
+        s.alias("start"), w["n"].alias("n"), F.slice(h, s + 1, w["n"]).alias("hashes"))))))
     return found.select("doc_id", F.inline(cut)).where(F.size("hashes") > 0)

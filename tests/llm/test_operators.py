@@ -2,6 +2,7 @@
 
 import base64
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -163,6 +164,32 @@ def test_containment_equals_brute_force_over_all_windows(spark):
     assert {r["doc_id"]: r["containment"] for r in found} == expected and 5 < len(expected) < 40
 
 
+def test_edited_passages_equal_brute_force_over_all_windows(spark):
+    rng = random.Random(7)
+    words = list(dict.fromkeys(sentence(rng, 200).split()))
+    item = words[:60]
+    texts = [[*words[70:90], "x", *item[1:30], "y", "z", *item[30:59], "x", *words[90:110]]]
+    for _ in range(60):
+        text = list(item)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.choice([0, 1, 30, 31, 58, 59])
+            text[at:at + rng.randint(0, 2)] = rng.choices(words[60:], k=rng.randint(0, 2))
+        texts.append(rng.choices(words, k=rng.choice([0, 30])) + text[rng.randint(0, 3):] + rng.choices(words, k=rng.choice([0, 3, 70])))
+
+    def parts(text):
+        return [tuple(text[i:i + 5]) for i in range(len(text) - 4)]
+
+    own, expected = Counter(parts(item)), {}
+    for i, text in enumerate(map(parts, texts)):
+        windows = [Counter(text[s:s + own.total()]) for s in range(len(text))]
+        best = max((own & w).total() / (own | w).total() for w in windows)
+        if best >= 0.8:
+            expected[i] = pytest.approx(best)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["similarity"] for r in found} == expected and 0 in expected and 10 < len(expected) < 61
+
+
 def test_next_row_and_sketches(spark, rows, docs, monkeypatch):
     monkeypatch.setattr(sketches, "BUCKET_ROWS", 7)
     found = {r["doc_id"]: r["next_text"] for r in sketches.with_next(docs.select("doc_id", "text"), ["text"]).collect()}

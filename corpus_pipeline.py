@@ -16,8 +16,13 @@ from arenaflow.session import stage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language can be told; texts without letters go."""
+    """Keep the documents whose language can be told; null texts and texts without letters go.
+
+    Where no document teaches a language, no model can be fitted, and every text with letters stays.
+    """
     model = language.train(docs.where(~language.held_out()))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 

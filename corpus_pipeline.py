@@ -27,21 +27,31 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of docs whose doc_id is not among ids(gone)."""
-    return docs.join(small_side(stage(ids, "gone")), F.col("doc_id") == F.col("gone"), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Store docs with a key of its own for each row: doc_id can be null or occur twice."""
+    return stage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of keyed documents whose row_key is not among keys(gone), without the key."""
+    return keyed.join(small_side(stage(keys, "gone")), F.col("row_key") == F.col("gone"), "left_anti").drop("row_key")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each near-duplicate group the document with the smallest doc_id; rows without an id stay."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.where("doc_id > component_id").select(F.col("doc_id").alias("gone")))
+    """Keep one row of each near-duplicate group: that with the smallest doc_id, one without an id only if none has one."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    groups = stage(groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
+    kept = groups.groupBy("component_id").agg(first.alias("kept"))
+    return _without(keyed, groups.join(kept, F.col("row_key") == F.col("kept"), "left_anti").select(F.col("row_key").alias("gone")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
-    leaks = decontamination.contaminated(docs.select("doc_id", "text"), table(spark, folder, "benchmark"))
-    return _without(docs, leaks.select(F.col("doc_id").alias("gone")).distinct())
+    """Drop the rows that hold a benchmark passage."""
+    keyed = _keyed(docs)
+    leaks = decontamination.contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return _without(keyed, leaks.select(F.col("doc_id").alias("gone")).distinct())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

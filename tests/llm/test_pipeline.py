@@ -1,10 +1,18 @@
-"""Stages of the corpus pipeline on made-up rows without labels."""
+"""Stages of the corpus pipeline on made-up rows without labels, with repeated rows and null ids."""
+
+import random
 
 import corpus_pipeline
+from arenaflow.session import fresh_location
 
 DOCS = "doc_id long, text string, lang string"
 
 
+def sentence(seed, words=40):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(words))
+
+
 def rows(df):
     return sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
 
@@ -13,3 +21,18 @@ def test_unlabelled_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "\u4e2d", None), (3, "12 !?", None), (4, "", None), (None, None, None)], DOCS)
     kept = corpus_pipeline.identify_languages(spark, docs, "")
     assert rows(kept) == [(1, "some words"), (2, "\u4e2d")] and kept.columns == docs.columns
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c = map(sentence, range(3))
+    docs = spark.createDataFrame([(None, a, "en"), (7, a, "en"), (5, a, "en"), (5, a, "en"), (None, b, "en"), (None, b, "en"), (5, c, "en")], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert rows(kept) == sorted([(5, a), (None, b), (5, c)], key=str) and kept.columns == docs.columns
+
+
+def test_leaks_go_by_row_and_not_by_id(spark):
+    item, clean = sentence(3, 30), sentence(4)
+    folder = fresh_location(spark, "benchmark-test")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"{clean} {item}", "en"), (1, clean, "en"), (None, item, "en"), (None, clean, "en")], DOCS)
+    assert rows(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)) == sorted([(1, clean), (None, clean)], key=str)

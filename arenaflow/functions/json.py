@@ -100,3 +100,27 @@ def sorted_compact(text: Column) -> Column:
 def labels_text(labels: Column) -> Column:
     """A label map as compact JSON with keys sorted: the text key of a series."""
     return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(labels))))
+
+
+NUMBER = r"-?[0-9][0-9.E+-]*"
+
+
+def _plain_number(token: Column) -> Column:
+    """A JSON number without exponent, needless zeros or decimal point, as far as 38 digits reach."""
+    def trimmed(kind: str) -> Column:
+        text = token.try_cast(kind).cast("string")
+        return F.when(text.contains("."), F.regexp_replace(text, r"\.?0+\z", "")).otherwise(text)
+
+    return F.coalesce(trimmed("decimal(38,18)"), trimmed("decimal(38,0)"), token)
+
+
+def canonical(v: Column) -> Column:
+    """Compact JSON text of a VARIANT, the same for equal values: keys are sorted and numbers written by value.
+
+    Only numbers given with an exponent keep a form of their own in Spark's text, so only texts that may
+    hold one are taken apart.
+    """
+    text = F.to_json(v)
+    tokens = F.regexp_extract_all(text, F.lit(rf'"(?:[^"\\]|\\.)*"|{NUMBER}|[^"0-9-]+'), F.lit(0))
+    whole = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(r"\A-?[0-9]"), _plain_number(t)).otherwise(t)), "")
+    return F.when(text.rlike(r"[0-9]\.0|[0-9]E"), whole).otherwise(text)

@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenaflow.session import stage
 
 ACCURACY = 10_000  # a sketched rank is off by at most n / ACCURACY
 MARGIN = 0.002  # the bracket reaches so far to either side of p, 20 times the sketch's error
@@ -23,14 +24,36 @@ SMALL = 10_000  # groups up to this size, where the margin is a few rows, are so
 def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float, out: str,
                      count_out: str | None = None, small: int = SMALL) -> DataFrame:
     """Per group: the p-th continuous percentile of value, interpolating
-    linearly at position p x (n - 1) of the sorted values (repeats kept)."""
+    linearly at position p x (n - 1) of the sorted values (repeats kept).
+
+    Rows are counted first. Groups of up to `small` values are aggregated whole; only larger ones are
+    bracketed.
+    """
     values = df.filter(F.col(value).isNotNull()).select(*groups, value)
+    large = stage(values.groupBy(*groups).agg(F.count("*").alias("_n")).where(F.col("_n") > small), "large-groups")
+    count = [F.count("*").alias(count_out)] if count_out else []
+
+    def whole(part: DataFrame) -> DataFrame:
+        return part.groupBy(*groups).agg(F.percentile(value, F.lit(p)).cast("double").alias(out), *count)
+
+    if large.isEmpty():
+        return whole(values)
+    same = reduce(and_, (F.col(f"v.{g}").eqNullSafe(F.col(f"l.{g}")) for g in groups))
+
+    def part(how: str) -> DataFrame:
+        return values.alias("v").join(large.alias("l"), same, how).select("v.*")
+
+    return whole(part("left_anti")).unionByName(_bracketed(part("left_semi"), groups, value, p, out, count_out))
+
+
+def _bracketed(values: DataFrame, groups: Sequence[str], value: str, p: float, out: str, count_out: str | None) -> DataFrame:
+    """exact_percentile of large groups."""
     sketch = F.percentile_approx(value, [max(0.0, p - MARGIN), min(1.0, p + MARGIN)], ACCURACY)
     bounds = values.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(
         F.count("*").alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"), sketch.alias("_q")
     ).withColumns({
-        "_low": F.when((F.col("_n") > small) & (p > MARGIN), F.col("_q")[0]).otherwise(F.col("_min")),
-        "_high": F.when((F.col("_n") > small) & (p < 1 - MARGIN), F.col("_q")[1]).otherwise(F.col("_max")),
+        "_low": F.when(F.lit(p > MARGIN), F.col("_q")[0]).otherwise(F.col("_min")),
+        "_high": F.when(F.lit(p < 1 - MARGIN), F.col("_q")[1]).otherwise(F.col("_max")),
     })
     same = reduce(and_, (F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups))
     near = values.join(bounds, same).filter(F.col(value) <= F.col("_high"))

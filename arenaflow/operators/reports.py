@@ -7,10 +7,11 @@ once, never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.functions.clock import seconds_between
+from arenaflow.functions.ranking import ranked
 from arenaflow.operators.curated import MK, R, SK, loss_pct
 from arenaflow.operators.marts import settled
 
@@ -134,8 +135,7 @@ def cross_match_standings(rows: DataFrame) -> DataFrame:
         _eligible_mean_placement().cast("double").alias("avg_eligible_placement"),
         _badge(F.col("status")).alias("badge"),
     )
-    order = Window.partitionBy(*R).orderBy(F.col("total_score").desc(), F.col("wins").desc(), F.col("kills").desc(), F.col("player_id").asc())
-    return agg.withColumn("rank", F.row_number().over(order))
+    return ranked(agg, R, [F.col("total_score").desc(), F.col("wins").desc(), F.col("kills").desc(), F.col("player_id").asc()], "rank")
 
 
 def staleness(fresh: DataFrame, overview: DataFrame, metrics: DataFrame, as_of: Column) -> DataFrame:

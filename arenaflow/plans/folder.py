@@ -17,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import contract as C
+from arenaflow.operators import delivery as DE
+from arenaflow.operators import finality as FI
 from arenaflow.operators import ingest as IN
 from arenaflow.operators import maintenance as MN
 from arenaflow.operators import marts as MA
+from arenaflow.operators import match_quality as MQ
 from arenaflow.operators import metrics as ME
+from arenaflow.operators import outages as OU
 from arenaflow.operators import quality as QA
 from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
@@ -131,14 +135,22 @@ def spread(records: DataFrame) -> DataFrame:
 
 # Derived tables of each folder, staged once per session: a folder's facts
 # are ingested once and read by every job after, as a deployment reads its
-# stored facts table. New record files make a new entry.
-_FOLDERS: dict[tuple[str, ...], FolderData] = {}
+# stored facts table. New or rewritten record files make a new entry.
+_FOLDERS: dict[tuple, FolderData] = {}
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """Number and digest of the names, sizes and times of the files under path; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count("*"), digest).first())
 
 
 def _data(spark: SparkSession, folder: str) -> FolderData:
-    data = FolderData(spark, folder)
-    key = (spark.sparkContext.applicationId, folder, *sorted(data.records.inputFiles()))
-    return _FOLDERS.setdefault(key, data)
+    key = (spark.sparkContext.applicationId, folder, *_file_state(spark, f"{folder}/broker_records.parquet"))
+    if key not in _FOLDERS:
+        _FOLDERS[key] = FolderData(spark, folder)
+    return _FOLDERS[key]
 
 
 # Ingest.
@@ -174,6 +186,22 @@ def ingest_counters(spark, folder):
     return counts
 
 
+def reject_reason_counts(spark, folder):
+    return DE.reject_reason_counts(_data(spark, folder).ingest.wire)
+
+
+def sequence_gaps(spark, folder):
+    return DE.sequence_gaps(_data(spark, folder).facts)
+
+
+def redelivered_events(spark, folder):
+    return DE.redelivered_events(_data(spark, folder).ingest.valid)
+
+
+def ingest_outages(spark, folder):
+    return OU.ingest_outages(_data(spark, folder).table("partition_offsets"))
+
+
 def watermark_progress(spark, folder):
     return IN.watermark_progress(_data(spark, folder).ingest.wire)
 
@@ -220,6 +248,16 @@ def latency_p95_by_region(spark, folder):
     return latency_p95_rollup(spark, folder, 60, "region")
 
 
+def match_server_quality(spark, folder):
+    wh = _data(spark, folder).wh
+    return MQ.match_server_quality(wh.match_status, wh.events)
+
+
+def explain_provisional(spark, folder):
+    d = _data(spark, folder)
+    return FI.explain_provisional(d.wh.all_facts, d.wh.manifests, d.wh.match_status, d.ingest.wire)
+
+
 # Marts scoped to the latest live run.
 def top_players(spark, folder, n: int = 100):
     d = _data(spark, folder)

@@ -28,7 +28,7 @@ from arenaflow.operators import outages as OU
 from arenaflow.operators import quality as QA
 from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
-from arenaflow.plans import jobs
+from arenaflow.plans import jobs, maintenance
 from arenaflow.plans.warehouse import Warehouse
 from arenaflow.session import ensure_session_settings, fresh_location, stage
 from arenaflow.sources import archive as AR
@@ -382,9 +382,10 @@ def run_check(spark, folder):
 
 
 # Maintenance.
-def reconcile_run(spark, folder):
+def reconcile_run(spark, folder, store: Store | None = None):
+    """store keeps the corrections; without one, a new and empty store is made."""
     d = _data(spark, folder)
-    store = Store(spark, fresh_location(spark, "store"))
+    store = store or Store(spark, fresh_location(spark, "store"))
     return jobs.reconcile(store, d.facts, C.DEFAULT_NAMESPACE, d.live_run(), d.fact_clock).admitted
 
 
@@ -417,15 +418,29 @@ def rebuild_history(spark, folder):
     return jobs.rebuild_history(store, d.wh)
 
 
-def maintain_run(spark, folder):
+def filled_store(spark, folder) -> Store:
+    """A new store that holds the folder's facts, rejections, metrics and maintenance ledger."""
     d = _data(spark, folder)
     store = Store(spark, fresh_location(spark, "store"))
     jobs.ingest_into(store, d.ingest, d.facts)
-    scrapes = d.table("metric_scrapes")
-    store.append_metrics(ME.clean_metrics(scrapes))
+    store.append_metrics(d.metrics)
+    store.append_ledger(d.table("maintenance_runs"))
+    return store
+
+
+def maintain_run(spark, folder, store: Store | None = None):
+    """store is the installation to maintain; without one, a new store is filled from the folder."""
+    d = _data(spark, folder)
     as_of = d.clock("broker_records", "metric_scrapes")
-    batch_id = f"scheduled__{as_of.isoformat()}"
-    return jobs.maintain_run(store, d.table("placement_points"), batch_id, as_of, fresh_location(spark, "maintenance"))
+    return maintenance.maintain_run(store or filled_store(spark, folder), d.table("placement_points"), f"nightly__{as_of.isoformat()}", as_of,
+                                    fresh_location(spark, "maintenance"))
+
+
+def resume_maintenance(spark, folder, store: Store | None = None):
+    """store is the installation to maintain; without one, a new store is filled from the folder."""
+    d = _data(spark, folder)
+    as_of = d.clock("broker_records", "metric_scrapes", "maintenance_runs")
+    return maintenance.resume_maintenance(store or filled_store(spark, folder), d.table("placement_points"), as_of, fresh_location(spark, "maintenance"))
 
 
 def batch_status(spark, folder):

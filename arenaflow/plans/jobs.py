@@ -1,10 +1,9 @@
 """Jobs that store their results: ingest into a store, audits, reconciliation,
-history, exports, checks and the nightly maintenance batch."""
+history, exports and checks."""
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,6 @@ from arenaflow.operators import marts as MA
 from arenaflow.operators import metrics as ME
 from arenaflow.operators import quality as QA
 from arenaflow.plans.warehouse import Warehouse
-from arenaflow.sources import archive as AR
 from arenaflow.sources import export as EX
 from arenaflow.sources.tables import Store
 
@@ -156,65 +154,3 @@ def collect_metrics(store: Store, facts: DataFrame, rejections: DataFrame, offse
     store.append_metrics(samples)
     store.expire_metrics(ME.expire_metrics(store.metrics(), clock))
     return samples
-
-
-def _ledger_row(spark, batch_id: str, started: dt.datetime, finished: dt.datetime | None, status: str,
-                details: dict[str, str]) -> DataFrame:
-    return spark.createDataFrame(
-        [(batch_id, started, finished, status, details)],
-        "batch_id STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, details MAP<STRING, STRING>",
-    )
-
-
-def maintain_run(store: Store, scoring: DataFrame, batch_id: str, as_of: dt.datetime, workspace: str,
-                 max_rows: int | None = None) -> DataFrame:
-    """Nightly batch over the latest live run: archive, reconcile, rebuild
-    history, run the data tests, export, and record each step in the ledger.
-
-    The run is pinned when the batch starts. A batch that finished, with passed or failed checks, is not
-    repeated: its recorded result is returned. A batch that broke off keeps its run and goes on after
-    its last recorded step. max_rows, if given, fails an archive or export of more rows.
-    """
-    spark = store.spark
-    result_ddl = ("batch_id STRING, run_id STRING, status STRING, archived_rows BIGINT, late_rows_corrected BIGINT, "
-                  "history_rows BIGINT, failed_checks BIGINT")
-    columns = ("archived_rows", "late_rows_corrected", "history_rows", "failed_checks")
-    past = store.ledger().filter(F.col("batch_id") == batch_id).orderBy(F.col("finished_at").asc_nulls_first()).collect()
-    for row in past:
-        if "result" in row["details"]:
-            result = json.loads(row["details"]["result"])
-            return spark.createDataFrame([(batch_id, result["run_id"], row["status"], *(result[c] for c in columns))], result_ddl)
-    facts = store.facts()
-    metrics = store.metrics()
-    pinned = Warehouse(facts, corrections=store.corrections(), scoring=scoring, metrics=metrics, as_of=as_of)
-    details = {step: value for row in past for step, value in row["details"].items()}
-    if "run_id" not in details:
-        details["run_id"] = json.dumps(pinned.latest_run(C.DEFAULT_NAMESPACE))
-        store.append_ledger(_ledger_row(spark, batch_id, as_of, None, "running", details))
-    run_id = json.loads(details["run_id"])
-    outputs = f"{workspace}/attempt-{len(past)}" if past else workspace
-    try:
-        if "archive" not in details:
-            manifest = AR.archive_run(pinned.all_facts, C.DEFAULT_NAMESPACE, run_id, f"{outputs}/archive", as_of, max_rows)
-            details["archive"] = json.dumps({"rows": manifest["rows"], "folder": manifest["folder"]})
-        if "reconcile" not in details:
-            details["reconcile"] = json.dumps({"corrected": reconcile(store, facts, C.DEFAULT_NAMESPACE, run_id, as_of).count})
-        wh = Warehouse(facts, corrections=store.corrections(), scoring=scoring, metrics=metrics, as_of=as_of).pin()
-        if "models" not in details:
-            rebuild_history(store, wh)
-            written = MA.in_run(MN.history_rows(wh.player_match, wh.match_status, wh.as_of), C.DEFAULT_NAMESPACE, run_id).count()
-            failed = [r["check_name"] for r in quality_suite(wh).collect() if not r["passed"]]
-            details["models"] = json.dumps({"history_rows": written, "failed_checks": failed})
-        exported = export_run(wh, C.DEFAULT_NAMESPACE, run_id, f"{outputs}/export", as_of, max_rows).collect()
-        details["export"] = json.dumps({r["view"]: r["rows"] for r in exported})
-    except Exception:
-        store.append_ledger(_ledger_row(spark, batch_id, as_of, as_of, "failed", details))
-        raise
-    models = json.loads(details["models"])
-    outcome = dict(zip(columns, (json.loads(details["archive"])["rows"], json.loads(details["reconcile"])["corrected"],
-                                 models["history_rows"], len(models["failed_checks"]))))
-    status = "failed" if models["failed_checks"] else "success"
-    details["result"] = json.dumps({"run_id": run_id, **outcome})
-    store.append_ledger(_ledger_row(spark, batch_id, as_of, as_of, status, details))
-    return spark.createDataFrame([(batch_id, run_id, status, outcome["archived_rows"], outcome["late_rows_corrected"],
-                                   outcome["history_rows"], outcome["failed_checks"])], result_ddl)

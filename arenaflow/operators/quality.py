@@ -158,10 +158,15 @@ def run_check(all_facts: DataFrame, events: DataFrame, status: DataFrame, pm: Da
 def compare_replay(board: DataFrame, namespace_a: str, namespace_b: str, run_id: str) -> DataFrame:
     """Multiset differences of the compared leaderboard columns between two
     namespaces of one run; status and times are ignored."""
-    cols = ["match_id", "player_id", "kills", "damage", "placement", "score", "wins"]
+    return compare_replays(board.filter(F.col("run_id") == run_id), namespace_a, namespace_b).drop("run_id")
+
+
+def compare_replays(board: DataFrame, namespace_a: str, namespace_b: str) -> DataFrame:
+    """compare_replay for all runs at once, with their run_id."""
+    cols = ["run_id", "match_id", "player_id", "kills", "damage", "placement", "score", "wins"]
 
     def side(ns: str) -> DataFrame:
-        return board.filter((F.col("namespace") == ns) & (F.col("run_id") == run_id)).select(*cols)
+        return board.filter(F.col("namespace") == ns).select(*cols)
 
     a, b = side(namespace_a), side(namespace_b)
     return a.exceptAll(b).select(F.lit("a_only").alias("side"), *cols).unionByName(

@@ -135,7 +135,7 @@ def cross_match_standings(rows: DataFrame) -> DataFrame:
         _eligible_mean_placement().cast("double").alias("avg_eligible_placement"),
         _badge(F.col("status")).alias("badge"),
     )
-    return ranked(agg, R, [F.col("total_score").desc(), F.col("wins").desc(), F.col("kills").desc(), F.col("player_id").asc()], "rank")
+    return ranked(agg, R, [F.col("total_score").desc(), F.col("wins").desc(), F.col("kills").desc(), F.col("player_id").asc()], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def staleness(fresh: DataFrame, overview: DataFrame, metrics: DataFrame, as_of: Column) -> DataFrame:

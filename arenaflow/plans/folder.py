@@ -28,7 +28,7 @@ from arenaflow.operators import outages as OU
 from arenaflow.operators import quality as QA
 from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
-from arenaflow.plans import jobs, maintenance
+from arenaflow.plans import jobs, maintenance, recovery
 from arenaflow.plans.warehouse import Warehouse
 from arenaflow.session import ensure_session_settings, fresh_location, stage
 from arenaflow.sources import archive as AR
@@ -402,7 +402,19 @@ def replay_run(spark, folder):
     manifest = AR.archive_run(d.wh.all_facts, C.DEFAULT_NAMESPACE, run_id, root, d.fact_clock)
     archived = AR.read_archive(spark, manifest["folder"], root)
     target = f"replay-{AR.run_token(C.DEFAULT_NAMESPACE, run_id)}"
-    return stage(AR.replay_records(archived, target, d.fact_clock, d.wh.all_facts), "replayed-records")
+    records = AR.replay_records(archived, target, d.fact_clock, d.wh.all_facts)
+    return AR.deliver(records, fresh_location(spark, "replayed")).select("topic", "key", "value", "headers")
+
+
+def restore_drill(spark, folder, source: str = C.DEFAULT_NAMESPACE, target: str = "replay-drill"):
+    d = _data(spark, folder)
+    return recovery.restore_drill(d.facts, d.table("placement_points"), source, target, d.fact_clock, fresh_location(spark, "drill"))
+
+
+def ingest_throughput(spark, folder):
+    """Always measures anew, over all records and into new tables."""
+    d = FolderData(spark, folder)
+    return jobs.ingest_throughput(spread(d.records), Store(spark, fresh_location(spark, "store")), d.fact_clock)
 
 
 def export_snapshot(spark, folder):

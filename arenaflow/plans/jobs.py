@@ -4,6 +4,7 @@ history, exports and checks."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from arenaflow.operators import marts as MA
 from arenaflow.operators import metrics as ME
 from arenaflow.operators import quality as QA
 from arenaflow.plans.warehouse import Warehouse
+from arenaflow.session import stage
 from arenaflow.sources import export as EX
 from arenaflow.sources.tables import Store
 
@@ -33,6 +35,32 @@ def ingest_into(store: Store, run: IN.Ingest, facts: DataFrame | None = None) ->
     return store.facts()
 
 
+def ingest_throughput(records: DataFrame, store: Store, as_of: dt.datetime) -> DataFrame:
+    """Ingest records into an empty store and measure it: rows, seconds and the seconds of each stage.
+
+    The clock runs from before the first read until both tables are written; rows are counted afterwards.
+    """
+    stages: list[tuple[str, float]] = []
+    start = time.perf_counter()
+
+    def timed(name, work):
+        begun = time.perf_counter()
+        result = work()
+        stages.append((name, time.perf_counter() - begun))
+        return result
+
+    names = iter(("decode and validate", "watermarks"))
+    run = IN.ingest(records, as_of=as_of, stage=lambda df: timed(name := next(names), lambda: stage(df, name.split()[0])))
+    timed("store facts", lambda: store.append_facts(run.facts))
+    timed("store rejections", lambda: store.append_rejections(run.rejections))
+    seconds = time.perf_counter() - start
+    total = run.wire.count()
+    row = (total, store.facts().count(), store.rejections().count(), seconds, total / seconds, stages)
+    return records.sparkSession.createDataFrame([row], (
+        "records BIGINT, facts BIGINT, rejected BIGINT, seconds DOUBLE, records_per_second DOUBLE, "
+        "stages ARRAY<STRUCT<stage: STRING, seconds: DOUBLE>>"))
+
+
 def write_json_audit(messages: DataFrame, folder: str) -> DataFrame:
     """Write audit messages as JSON lines, as a folder stands in for a topic."""
     messages.write.mode("errorifexists").json(folder)

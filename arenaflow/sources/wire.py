@@ -48,11 +48,11 @@ def entity_of(topic: Column, match_id: Column, server_id: Column) -> Column:
     return F.when(topic.isin(C.MATCH_TOPIC, C.GAMEPLAY_TOPIC), match_id).otherwise(server_id)
 
 
-def to_wire(events: DataFrame, namespace: str) -> DataFrame:
+def to_wire(events: DataFrame, namespace: str, *more: Column) -> DataFrame:
     """Broker records for re-delivery under a namespace.
 
     events needs topic, run_id, match_id, server_id and envelope (JSON text).
-    The key is 'namespace:run_id:entity' and the only header names the namespace.
+    The key is 'namespace:run_id:entity' and the only header names the namespace. more columns follow.
     """
     key = F.concat_ws(":", F.lit(namespace), F.col("run_id"), entity_of(F.col("topic"), F.col("match_id"), F.col("server_id")))
     header = F.struct(F.lit("namespace").alias("key"), F.lit(namespace).cast("binary").alias("value"))
@@ -61,4 +61,5 @@ def to_wire(events: DataFrame, namespace: str) -> DataFrame:
         key.cast("binary").alias("key"),
         F.col("envelope").cast("binary").alias("value"),
         F.array(header).alias("headers"),
+        *more,
     )

@@ -55,7 +55,7 @@ def pack(df: DataFrame, most_rows: int = 1 << 20) -> DataFrame:
         first = TaskContext.get().partitionId() << 32
         for number, part in enumerate(_packs(batches, most_rows), first):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
                 stream.write_table(part)
             yield pa.RecordBatch.from_pydict({"pack": [number], "n": [part.num_rows], "rows": [sink.getvalue().to_pybytes()]})
 

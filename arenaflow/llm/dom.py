@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,6 +52,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         root = Element("html", [], None)
         self.elements, self.open, self.text, self.silent = [root], [0], [], 0
+        self.opened = Counter()  # open elements by tag, so that end tags without a partner cost nothing
         self.feed(html)
         self.close()
         self._measure()
@@ -74,10 +76,13 @@ class Page(HTMLParser):
         self.elements.append(Element(tag, attrs, self.elements[parent]))
         self.elements[parent].children.append(len(self.elements) - 1)
         self.open.append(len(self.elements) - 1)
+        self.opened[tag] += 1
         self.silent += tag in SILENT
 
     def _imply_ends(self, tag):
         ends = CLOSES.get(tag, set()) | ({"p"} if tag != "br" else set())
+        if not any(self.opened[t] for t in ends):
+            return
         for at in range(len(self.open) - 1, 0, -1):
             own = self.elements[self.open[at]].tag
             if own in ends:
@@ -88,12 +93,15 @@ class Page(HTMLParser):
 
     def _pop(self, at):
         for i in self.open[at:]:
+            self.opened[self.elements[i].tag] -= 1
             self.silent -= self.elements[i].tag in SILENT
         del self.open[at:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.text.append((None, ""))
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.elements[self.open[at]].tag == tag:
                 self._pop(at)

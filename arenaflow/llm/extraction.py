@@ -76,15 +76,16 @@ def main_text(page: Page, margin: np.ndarray) -> str:
     """Text of the likeliest consistent choice of elements.
 
     An element can only be chosen if its parent is, so a menu's items go with the menu, and an article's
-    ancestors stay with the article. Inline elements, such as bold words, go with their parent. From the leaves up, each subtree takes the better of two values:
-    dropped as a whole, or kept with the best choice for each child.
+    ancestors stay with the article. Inline elements, such as bold words, go with their parent. From the
+    leaves up, each subtree takes the better of two values: dropped as a whole, or kept with the best
+    choice for each child.
     """
     keep = -np.logaddexp(0, -2 * margin)
     drop = -np.logaddexp(0, 2 * margin)
     with_it, without = keep.tolist(), drop.tolist()
     for i in range(len(page.elements) - 1, -1, -1):
         for c in page.elements[i].children:
-            with_it[i] += max(with_it[c], without[c])
+            with_it[i] += with_it[c] if page.elements[c].tag in INLINE else max(with_it[c], without[c])
             without[i] += without[c]
     chosen = [False] * len(page.elements)
     chosen[0] = True

@@ -41,6 +41,11 @@ class MergeReplay:
         self.merged: dict[int, int] = {}
         self.pieces = PieceEncoder(self.encode_pieces)
 
+    def forget(self) -> None:
+        """Give back the memory of encoded pieces and known merges."""
+        self.merged = {}
+        self.pieces.clear()
+
     def merge(self, pair: int) -> int:
         """Rank of the token that a pair makes, -1 if there is none."""
         a, b = divmod(pair, self.base)
@@ -56,7 +61,7 @@ class MergeReplay:
         the pairs that its neighbours now form.
         """
         if len(self.merged) > 300_000:
-            self.merged.clear()
+            self.merged = {}
         sizes = np.array([len(w) for w in words], np.int64)
         tokens = np.full(int(sizes.sum()) + len(words) + 2, self.end)
         starts = np.cumsum(sizes + 1) - sizes
@@ -110,34 +115,55 @@ class MergeReplay:
 
 @lru_cache(maxsize=2)
 def vocabulary(ranks: bytes) -> MergeReplay:
-    """The merges of a rank file, kept with its encoded pieces for a worker's later tasks."""
+    """The merges of a rank file, kept for a worker's later tasks."""
     return MergeReplay(ranks)
 
 
-def _with(docs: DataFrame, read: str, name: str, kind, make) -> DataFrame:
-    """Add column name to docs: make(values of column read), a batch at a time."""
-    source = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c != name))
+def _with(docs: DataFrame, read: str, steps: list[tuple], end=lambda: None) -> DataFrame:
+    """Add a column to docs for each of steps (name, type, make), a batch at a time.
+
+    The first make gets the values of column read, each later one those of the column before its own. end
+    is called after a task's last batch.
+    """
+    names = [name for name, _, _ in steps]
+    source = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c not in names))
     at = source.columns.index(read)
 
     def run(batches):
         for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
-            yield pa.RecordBatch.from_arrays([*batch.columns, make(batch.column(at))], [*batch.schema.names, name])
-
-    return map_batches(source, run, StructType([*source.schema, StructField(name, kind)]))
+            made = [batch.column(at)]
+            for _, _, make in steps:
+                made.append(make(made[-1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made[1:]], [*batch.schema.names, *names])
+        end()
 
+    return map_batches(source, run, StructType([*source.schema, *(StructField(name, kind) for name, kind, _ in steps)]))
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Add token_ids, the BPE token ids of the whole text, to docs(text, ...).
-
-    A null or empty text has no tokens. A column of docs already called token_ids is replaced.
-    """
 
+def _encoding(ranks: bytes) -> tuple:
     def make(texts):
         packed = list(vocabulary(ranks).pieces.encode(texts.to_pylist()))
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return _with(docs, "text", "token_ids", ArrayType(IntegerType()), make)
+    return "token_ids", ArrayType(IntegerType()), make
+
+
+def _decoding(ranks: bytes) -> tuple:
+    def make(ids):
+        token = vocabulary(ranks).token.__getitem__
+        return pa.array([b"".join(map(token, v.values.to_numpy(zero_copy_only=False).tolist())) if v.is_valid else b""
+                         for v in ids], pa.binary())
+
+    return "decoded", BinaryType(), make
+
+
+def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """Add token_ids, the BPE token ids of the whole text, to docs(text, ...).
+
+    A null or empty text has no tokens. A column of docs already called token_ids is replaced.
+    """
+    return _with(docs, "text", [_encoding(ranks)], lambda: vocabulary(ranks).forget())
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
@@ -145,19 +171,18 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
     A column already called decoded is replaced. An id outside the vocabulary is an error.
     """
+    return _with(tokens, "token_ids", [_decoding(ranks)])
 
-    def make(ids):
-        token = vocabulary(ranks).token.__getitem__
-        return pa.array([b"".join(map(token, v.values.to_numpy(zero_copy_only=False).tolist())) if v.is_valid else b""
-                         for v in ids], pa.binary())
 
-    return _with(tokens, "token_ids", "decoded", BinaryType(), make)
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """`encode`, then `decode`, in one pass: each task then needs one Python worker and not two."""
+    return _with(docs, "text", [_encoding(ranks), _decoding(ranks)], lambda: vocabulary(ranks).forget())
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes decoded from them."""
     ranks = rank_file(tokenizer_dir)
-    tokens = decode(encode(table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text"), ranks)
+    tokens = encode_and_decode(table(spark, folder, "documents").select("doc_id", "text"), ranks)
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -19,13 +19,17 @@ class PieceEncoder:
     """Encodes texts through a store of encoded pieces.
 
     encode_all turns a list of strings into packed ids, one bytes object each. The store is emptied
-    when it holds most pieces, which bounds a worker's memory.
+    when it holds most pieces, which bounds a worker's memory. Workers are used again, so a large store
+    should be cleared when a task ends.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], most: int = 200_000):
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]], most: int = 600_000):
         self.encode_all, self.most = encode_all, most
         self.known: dict[str, bytes] = {}
 
+    def clear(self) -> None:
+        self.known = {}
+
     def encode(self, texts: list[str | None], characters: int = 250_000) -> Iterator[bytes]:
         """Packed ids of each text, in order; a null text has none.
 
@@ -44,7 +48,7 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         parts = [cut(t) for t in texts]
         if len(self.known) > self.most:
-            self.known.clear()
+            self.clear()
         # The first piece of a text has no space before it, and is encoded by itself.
         first = self.encode_all([p[0] for p in parts])
         new = list(set().union(*(p[1:] for p in parts)).difference(self.known))

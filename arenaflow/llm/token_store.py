@@ -49,7 +49,7 @@ def _tokenizer(definition: str) -> PieceEncoder:
         out.update(zip(alone, each([texts[i] for i in alone])))
         return list(out.values())
 
-    return PieceEncoder(encode_all)
+    return PieceEncoder(encode_all, most=200_000)
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -28,13 +28,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Store docs with a key of its own for each row: doc_id can be null or occur twice."""
-    return stage(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    """Store docs as (row_key, doc_id, text, doc) with a key of its own for each row: doc_id can be null or occur twice.
+
+    doc holds all columns, so none can clash with those that a stage adds.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return stage(docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text", whole.alias("doc")), "keyed")
 
 
 def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of keyed documents whose row_key is not among keys(gone), without the key."""
-    return keyed.join(small_side(stage(keys, "gone")), F.col("row_key") == F.col("gone"), "left_anti").drop("row_key")
+    """The documents whose row_key is not among keys(gone)."""
+    return keyed.join(small_side(stage(keys, "gone")), F.col("row_key") == F.col("gone"), "left_anti").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """BPE token ids of every document, checked by decoding them to the bytes of the text."""
     ranks = bpe.rank_file()
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
+    tokens = bpe.encode_and_decode(docs.select("doc_id", "text"), ranks)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return tokens.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("round_trip"))
 

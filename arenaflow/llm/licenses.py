@@ -1,4 +1,4 @@
-"""License notices in documents, by the exact share of a template that any window of a text holds."""
+"""License notices in documents: MinHash bands retrieve templates for windows of a text, exact containment verifies them."""
 
 from __future__ import annotations
 
@@ -33,6 +33,7 @@ NOTICES = [
     *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in COMMONS.items()),
 ]
 PLACE = ["doc_id", "content", "template"]
+BANDS, BAND_ROWS = 16, 2  # a window with 0.8 of a template's shingles shows no whole band in one of ten million cases
 
 
 def licensed(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
@@ -40,7 +41,9 @@ def licensed(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataF
 
     Returns one row per document and license: doc_id, license, the first place of the best matching
     template (start_shingle, counted from 0) and containment, the share of that template's distinct
-    five-word shingles that a window of its length holds, at least `least`. Every window counts. Where
+    five-word shingles that a window of its length holds, at least `least`. Windows overlap, and every
+    one counts in which a band of the template's MinHash is whole: with a share c held, that fails with
+    probability (1 - c^BAND_ROWS)^BANDS. Where
     templates match the same words, the one that explains most of them is kept, so a notice is not also
     reported as a similar license. Texts without words match nothing, a template with fewer than five
     words only a text with the same words. Repeated doc_ids count as one document; null ids and licenses
@@ -49,6 +52,7 @@ def licensed(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataF
     own = templates.select("license", shingles(F.col("text")).alias("own")).where(F.size("own") > 0)
     marks = stage(own.select(F.xxhash64("license", "own").alias("template"), "license", F.size("own").alias("n"),
                              F.size(F.array_distinct("own")).alias("size"), F.explode(F.array_distinct("own")).alias("hash")).distinct(), "marks")
+    marks = stage(marks.join(_bands(marks), ["template", "hash"], "left"), "banded-marks")
     words = docs.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(shingles(F.col("text"))).alias("at", "hash"))
     hits = stage(words.join(small_side(marks), "hash"), "hits")
     places = stage(_places(hits, least), "places")
@@ -68,6 +72,36 @@ def licensed(docs: DataFrame, templates: DataFrame, least: float = 0.8) -> DataF
             .agg(F.max_by(F.col("start"), F.struct("containment", -F.col("start"))).alias("start_shingle"), F.max("containment").alias("containment")))
 
 
+def _bands(marks: DataFrame) -> DataFrame:
+    """The MinHash of each template in marks(template, hash), as (template, hash, bands).
+
+    Each of BANDS x BAND_ROWS hash functions picks the template's shingle with the smallest value. bands
+    lists the bands that a shingle was picked for, each with the number of different shingles in it.
+    """
+    orders = marks.select("template", "hash", F.explode(F.sequence(F.lit(0), F.lit(BANDS * BAND_ROWS - 1))).alias("order"))
+    picked = orders.groupBy("template", "order").agg(F.min_by("hash", F.xxhash64("hash", "order")).alias("hash"))
+    rows = picked.select("template", "hash", F.floor(F.col("order") / BAND_ROWS).cast("int").alias("band")).distinct()
+    sized = rows.withColumn("whole", F.count("*").over(Window.partitionBy("template", "band")))
+    return sized.groupBy("template", "hash").agg(F.collect_list(F.struct("band", "whole")).alias("bands"))
+
+
+def _retrieved(hits: DataFrame) -> DataFrame:
+    """Hits in those stretches of a text where a band of the template is whole.
+
+    The stretches are two template lengths long, and one starts at every template length, so each window
+    of a template's length lies within one of them.
+    """
+    stretch = F.floor(F.col("at") / F.col("n")).cast("int")
+    rows = hits.select(*PLACE, "hash", F.inline("bands"), stretch.alias("last"))
+    rows = rows.select("*", F.explode(F.array(F.col("last"), F.col("last") - 1)).alias("first"))
+    whole = rows.groupBy(*PLACE, "first", "band", "whole").agg(F.count_distinct("hash").alias("held")).where("held = whole")
+    found = whole.select(*(F.col(c).alias(f"found_{c}") for c in PLACE), F.explode(F.array(F.col("first"), F.col("first") + 1)).alias("stretch"))
+    same = stretch == F.col("stretch")
+    for c in PLACE:
+        same = same & F.col(c).eqNullSafe(F.col(f"found_{c}"))
+    return hits.join(found.distinct(), same, "left_semi")
+
+
 def _places(hits: DataFrame, least: float) -> DataFrame:
     """Windows that hold more of a template than those beside them, and at least the share `least`.
 
@@ -77,10 +111,7 @@ def _places(hits: DataFrame, least: float) -> DataFrame:
     following = F.lead("at").over(Window.partitionBy(*PLACE, "hash").orderBy("at"))
     first = F.greatest(F.lit(0), F.col("at") - F.col("n") + 1)
     after = F.greatest(F.lit(0), F.least(F.col("at"), F.col("following") - F.col("n")) + 1)
-    enough = hits.groupBy(*PLACE).agg(F.count_distinct("hash").alias("found"), F.max("size").alias("size")).where(F.col("found") / F.col("size") >= least)
-    near = hits.join(enough.select("template", F.col("doc_id").alias("id"), F.col("content").alias("of")).withColumnRenamed("template", "like"),
-                     F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of")) & (F.col("template") == F.col("like")), "left_semi")
-    ends = near.withColumn("following", following).select(*PLACE, "license", "n", "size", F.inline(F.array(
+    ends = _retrieved(hits).withColumn("following", following).select(*PLACE, "license", "n", "size", F.inline(F.array(
         F.struct(first.alias("start"), F.lit(1).alias("change")), F.struct(after.alias("start"), F.lit(-1).alias("change")))))
     steps = ends.groupBy(*PLACE, "license", "n", "size", "start").agg(F.sum("change").alias("change")).where("change <> 0")
     order = Window.partitionBy(*PLACE).orderBy("start")

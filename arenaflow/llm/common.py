@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
@@ -18,12 +18,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it has at most max_rows rows; larger ones join by shuffle.
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS, length: Column | None = None) -> DataFrame:
+    """Mark a table for broadcast if it has at most max_rows rows; larger ones join by shuffle.
 
-    The rows are counted, so df should be a stored table or a cheap plan.
+    A row that holds a list counts as often as `length` says. The rows are counted, so df should be a
+    stored table or a cheap plan.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    rows = df.limit(max_rows + 1).count() if length is None else df.agg(F.sum(length + 1)).first()[0] or 0
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def map_batches(df: DataFrame, run, schema) -> DataFrame:

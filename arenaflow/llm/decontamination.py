@@ -44,24 +44,25 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataF
 
     Returns one row per document and item: doc_id, item_id, the place of the best window (start_shingle,
     counted from 0) and its similarity, at least `least`, over five-word shingles. Windows have the
-    length of an item, or less at the end of a text, and may start anywhere. Fingerprints of windows and items of that length meet if any of their eight
-    blocks differs in at most two bits, which finds every pair within 23 differing bits; the exact
-    similarity decides. An item with fewer than five words is found only in a text with the same words
+    length of an item, or less at the end of a text, and may start anywhere. Fingerprints of windows and
+    items of that length meet if any of their eight blocks differs in at most two bits, which finds every
+    pair within 23 differing bits; the exact similarity decides. An item with fewer than five words is found only in a text with the same words
     and no others. Texts without words match nothing. Repeated item_ids count as one item, and repeated
     doc_ids as one document; a null id is kept as null.
     """
     marked = stage(items.select("item_id", shingles(F.col("text")).alias("item_hashes")).where(F.size("item_hashes") > 0)
-                   .withColumn("item_print", fingerprint(F.col("item_hashes"))), "items")
+                   .select("*", fingerprint(F.col("item_hashes")).alias("item_print"), F.monotonically_increasing_id().alias("item")), "items")
     flips = [sum(1 << b for b in chosen) for n in range(FLIPS + 1) for chosen in combinations(range(8), n)]
     near = F.explode(F.array(*(F.struct(F.lit(i).alias("block"), _block(F.col("item_print"), i).bitwiseXOR(F.col("flip")).alias("value"))
                                for i in range(BLOCKS)))).alias("key")
     index = (marked.withColumn("flip", F.explode(F.array(*map(F.lit, flips))))
-             .select("item_id", "item_hashes", "item_print", F.size("item_hashes").alias("n"), near))
+             .select("item", "item_print", F.size("item_hashes").alias("n"), near))
     windows = reference_windows(docs, marked.select(F.col("item_hashes").alias("hashes")), least).withColumn("print", fingerprint(F.col("hashes")))
     keyed = windows.withColumn("key", F.explode(F.array(*(
         F.struct(F.lit(i).alias("block"), _block(F.col("print"), i).alias("value")) for i in range(BLOCKS)))))
     pairs = keyed.join(small_side(index), ["n", "key"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    scored = pairs.select("doc_id", "item_id", "start", similarity(F.col("hashes"), F.col("item_hashes")).alias("similarity"))
+    texts = small_side(marked.select("item", "item_id", "item_hashes"), length=F.size("item_hashes"))
+    scored = pairs.join(texts, "item").select("doc_id", "item_id", "start", similarity(F.col("hashes"), F.col("item_hashes")).alias("similarity"))
     return (scored.where(F.col("similarity") >= least).groupBy("doc_id", "item_id")
             .agg(F.max_by(F.col("start"), F.struct("similarity", -F.col("start"))).alias("start_shingle"), F.max("similarity").alias("similarity")))
 

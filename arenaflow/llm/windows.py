@@ -48,7 +48,7 @@ def reference_windows(docs: DataFrame, references: DataFrame, least: float) -> D
              .agg(F.count_distinct("at").alias("shared"), F.min("aligned").alias("low"), F.max("aligned").alias("high"), F.max("at").alias("last"))
              .where(F.col("shared") >= least * F.col("n")))
     spans = spans.groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("n", "stretch", "low", "high", "last")).alias("spans"))
-    found = docs.join(small_side(stage(spans, "windows"), 100_000), F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    found = docs.join(small_side(stage(spans, "windows"), length=F.size("spans")), F.col("doc_id").eqNullSafe(F.col("hit_id")))
 
     def starts(w, size):
         shortest = F.ceil(least * w["n"]).cast("int")

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenaflow.llm.common import small_side, table
 from arenaflow.llm.windows import once, shingles
 
 FRACTION = 1 / 8
-BUCKET_ROWS, MOST_BUCKETS = 1000, 10_000
 
 
 def sketch(text: Column, fraction: float = FRACTION) -> Column:
@@ -31,48 +29,21 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Add to each row of docs(doc_id, ...) the given columns of the next one, as next_<column>.
-
-    The order is by descending doc_id, and the last row's next is the first. The rows are dealt into
-    ranges of about a thousand ids. Each range also gets a copy of the row that follows it, so one
-    shuffle is enough. Null ids come last; equal ids are ordered by the given columns.
-    """
-    rows = docs.count()
-    if not rows:
-        return docs.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
-    n = min(MOST_BUCKETS, rows // BUCKET_ROWS + 1)
-    bounds = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [0.5], 20 * n)).first()[0] or []
-    limits = F.array(*(F.lit(b) for b in sorted(set(bounds)))) if bounds else F.array().cast("array<bigint>")
-    bucket = F.coalesce(F.size(F.filter(limits, lambda b: b >= F.col("doc_id"))), F.lit(n + 1))
-    dealt = docs.withColumn("bucket", F.when(F.col("doc_id").isNull(), n + 1).otherwise(bucket))
-    heads = sorted(tuple(r) for r in dealt.groupBy("bucket").agg(F.max("doc_id")).collect())
-    before = [(heads[i - 1][0], b, top) for i, (b, top) in enumerate(heads)]
-    follows = docs.sparkSession.createDataFrame(before, f"before_bucket int, of_bucket int, top_id {dict(docs.dtypes)['doc_id']}")
-    copies = (dealt.join(small_side(follows), (F.col("bucket") == F.col("of_bucket")) & F.col("doc_id").eqNullSafe(F.col("top_id")))
-              .withColumn("bucket", F.col("before_bucket")).select(*dealt.columns, F.lit(True).alias("copy")))
-    order = Window.partitionBy("bucket").orderBy("copy", F.desc_nulls_last("doc_id"), *columns)
-    every = dealt.withColumn("copy", F.lit(False)).unionByName(copies)
-    return every.select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns)).where("not copy").drop("copy", "bucket")
-
-
 def text_form(hashes: Column) -> Column:
     """A sketch as one string of 16 hexadecimal digits for each hash."""
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
 
 
-def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document and an edited copy whose second half comes from the next document.
+def compared(versions: DataFrame) -> DataFrame:
+    """Fingerprint each text of versions(doc_id, text, edited, next_text) and its edited version.
 
-    Shows how far the fingerprint recognises a half-changed text (near_edited) and an unrelated one
-    (near_next).
+    near_edited tells how alike the fingerprints of the text and its edited version are, near_next how
+    alike those of the text and another document's are. Null texts count as empty; every row is kept.
     """
-    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(docs.withColumn("own", sketch(F.col("text"))), ["text", "own"])
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = paired.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
-    edited = edited.withColumn("changed", sketch(F.col("edited")))
-    return edited.select(
+    texts = versions.select("doc_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "next_text")))
+    sketched = texts.select("*", *(sketch(F.col(c)).alias(f"{c}_sketch") for c in ("text", "edited", "next_text")))
+    own, edited, following = (F.col(f"{c}_sketch") for c in ("text", "edited", "next_text"))
+    return sketched.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        text_form(F.col("own")).alias("fingerprint"), text_form(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+        text_form(own).alias("fingerprint"), text_form(edited).alias("edited_fingerprint"),
+        likeness(own, edited).alias("near_edited"), likeness(own, following).alias("near_next"))

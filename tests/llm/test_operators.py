@@ -11,6 +11,7 @@ import tiktoken
 from arenaflow.llm import bpe, decontamination, language, licenses, sharding, simhash, sketches, token_store, warc
 from arenaflow.llm.graph import components
 from arenaflow.llm.huffman import Code, code_lengths
+from arenaflow.llm.windows import shingles
 from arenaflow.session import fresh_location
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -190,15 +191,29 @@ def test_edited_passages_equal_brute_force_over_all_windows(spark):
     assert {r["doc_id"]: r["similarity"] for r in found} == expected and 0 in expected and 10 < len(expected) < 61
 
 
-def test_next_row_and_sketches(spark, rows, docs, monkeypatch):
-    monkeypatch.setattr(sketches, "BUCKET_ROWS", 7)
-    found = {r["doc_id"]: r["next_text"] for r in sketches.with_next(docs.select("doc_id", "text"), ["text"]).collect()}
-    order = [r for r in reversed(rows) if r[0] is not None] + [r for r in rows if r[0] is None]
-    assert found == {r[0]: order[(k + 1) % len(order)][1] for k, r in enumerate(order)}
-    pairs = docs.selectExpr("doc_id", "text", "concat(text, ' tail') as more").select(
-        "doc_id", sketches.sketch(docs.text).alias("a"), sketches.likeness(sketches.sketch(docs.text), sketches.sketch(docs.text)).alias("same"))
-    values = {r["doc_id"]: r for r in pairs.collect()}
-    assert all(r["same"] == 1 for r in values.values()) and values[3]["a"] == values[60]["a"] and values[63]["a"] == []
+def test_sketches_equal_brute_force(spark, docs):
+    rng = random.Random(12)
+    words = sentence(rng, 400).split()
+    texts = [(" ".join(words), " ".join(words[:200] + words[:150]), " ".join(words[200:])), ("", None, ""), ("a b", "a b", "c d")]
+    versions = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, edited string, next_text string")
+    hashed = versions.select(*(shingles(versions[c]).alias(c) for c in ("text", "edited", "next_text"))).collect()
+
+    def kept(hashes):
+        low = {h for h in hashes if h + 2**63 < 2**64 / 8}
+        return low or ({min(hashes)} if hashes else set())
+
+    def alike(a, b):
+        return len(a & b) / min(len(a), len(b)) if a and b else float(len(a) == len(b))
+
+    found = sketches.compared(versions).orderBy("doc_id").collect()
+    for row, own in zip(found, hashed, strict=True):
+        text, edited, following = map(kept, own)
+        assert row["fingerprint"] == "".join(f"{h % 2**64:016x}" for h in sorted(text))
+        assert (row["near_edited"], row["near_next"]) == (alike(text, edited), alike(text, following))
+    assert [r["n_chars"] for r in found] == [len(t[0]) for t in texts] and 0.3 < found[0]["near_edited"] <= 1
+    same = docs.select("doc_id", sketches.sketch(docs.text).alias("a")).collect()
+    values = {r["doc_id"]: r["a"] for r in same}
+    assert values[3] == values[60] and values[63] == []
 
 
 def test_shards_cover_all_rows_evenly(spark, rows):

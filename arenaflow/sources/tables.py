@@ -104,9 +104,15 @@ class Store:
         return self.spark.read.schema(new.schema).parquet(target).drop("run_bucket")
 
     def append_rejections(self, rejections: DataFrame) -> DataFrame:
-        """Store each source coordinate's rejection once."""
+        """Store each source coordinate's rejection once.
+
+        Of the stored rejections, only those between the batch's first and last offset are compared; the
+        files of other batches are skipped by their statistics.
+        """
         batch = rejections.dropDuplicates(COORDINATES)
-        new = batch.join(self.rejections().select(*COORDINATES), COORDINATES, "left_anti")
+        first, last = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        stored = self.rejections().filter(F.col("kafka_offset").between(F.lit(first), F.lit(last)))
+        new = batch.join(stored.select(*COORDINATES), COORDINATES, "left_anti")
         return self._append(new, "rejections")
 
     def append_corrections(self, corrections: DataFrame) -> DataFrame:

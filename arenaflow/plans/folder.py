@@ -20,11 +20,13 @@ from arenaflow import contract as C
 from arenaflow.operators import delivery as DE
 from arenaflow.operators import finality as FI
 from arenaflow.operators import ingest as IN
+from arenaflow.operators import lateness as LA
 from arenaflow.operators import maintenance as MN
 from arenaflow.operators import marts as MA
 from arenaflow.operators import match_quality as MQ
 from arenaflow.operators import metrics as ME
 from arenaflow.operators import outages as OU
+from arenaflow.operators import play as PL
 from arenaflow.operators import quality as QA
 from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
@@ -202,6 +204,11 @@ def ingest_outages(spark, folder):
     return OU.ingest_outages(_data(spark, folder).table("partition_offsets"))
 
 
+def lateness_profile(spark, folder, allowances=LA.ALLOWANCES):
+    d = _data(spark, folder)
+    return LA.lateness_profile(d.facts, d.ingest.marks, allowances, d.ingest.broadcast_marks)
+
+
 def watermark_progress(spark, folder):
     return IN.watermark_progress(_data(spark, folder).ingest.wire)
 
@@ -258,6 +265,19 @@ def explain_provisional(spark, folder):
     return FI.explain_provisional(d.wh.all_facts, d.wh.manifests, d.wh.match_status, d.ingest.wire)
 
 
+def elimination_map(spark, folder, namespace: str = C.DEFAULT_NAMESPACE, cell: int = 50):
+    wh = _data(spark, folder).wh
+    return PL.elimination_map(wh.events, wh.match_definitions, namespace, cell)
+
+
+def impossible_actions(spark, folder):
+    return PL.impossible_actions(_data(spark, folder).wh.events)
+
+
+def online_history(spark, folder):
+    return PL.online_history(_data(spark, folder).wh.events)
+
+
 # Marts scoped to the latest live run.
 def top_players(spark, folder, n: int = 100):
     d = _data(spark, folder)

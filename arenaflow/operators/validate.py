@@ -20,7 +20,7 @@ from arenaflow.contract import Field
 # JSON type names in a variant signature.
 _INT = r"(?:TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))"
 _NUM = r"(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))"
-_KIND_PATTERN = {
+KIND_PATTERN = {
     "string": "STRING",
     "nonempty": "STRING",
     "bool": "BOOLEAN",
@@ -52,9 +52,9 @@ def _object_pattern(entries: list[tuple[str, str, bool]]) -> str:
 
 def _field_pattern(f: Field) -> str:
     if f.kind == "outcomes":
-        inner = _object_pattern([(o.name, _KIND_PATTERN[o.kind], False) for o in C.OUTCOME_FIELDS])
+        inner = _object_pattern([(o.name, KIND_PATTERN[o.kind], False) for o in C.OUTCOME_FIELDS])
         return f"ARRAY<{inner}>"
-    return _KIND_PATTERN[f.kind]
+    return KIND_PATTERN[f.kind]
 
 
 def signature_pattern(event_type: str) -> str:

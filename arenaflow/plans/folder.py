@@ -30,6 +30,7 @@ from arenaflow.operators import play as PL
 from arenaflow.operators import quality as QA
 from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
+from arenaflow.operators import violations as VI
 from arenaflow.plans import jobs, maintenance, recovery
 from arenaflow.plans.warehouse import Warehouse
 from arenaflow.session import ensure_session_settings, fresh_location, stage
@@ -192,6 +193,10 @@ def reject_reason_counts(spark, folder):
     return DE.reject_reason_counts(_data(spark, folder).ingest.wire)
 
 
+def contract_violations(spark, folder):
+    return VI.contract_violations(_data(spark, folder).ingest.wire)
+
+
 def sequence_gaps(spark, folder):
     return DE.sequence_gaps(_data(spark, folder).facts)
 

@@ -31,7 +31,7 @@ from arenaflow.operators import quality as QA
 from arenaflow.operators import reports as RP
 from arenaflow.operators import rollups as RO
 from arenaflow.operators import violations as VI
-from arenaflow.plans import jobs, maintenance, recovery
+from arenaflow.plans import jobs, maintenance, recovery, retention
 from arenaflow.plans.warehouse import Warehouse
 from arenaflow.session import ensure_session_settings, fresh_location, stage
 from arenaflow.sources import archive as AR
@@ -436,6 +436,15 @@ def restore_drill(spark, folder, source: str = C.DEFAULT_NAMESPACE, target: str
     return recovery.restore_drill(d.facts, d.table("placement_points"), source, target, d.fact_clock, fresh_location(spark, "drill"))
 
 
+def retire_runs(spark, folder, store: Store | None = None, namespace: str = C.DEFAULT_NAMESPACE, keep: dt.timedelta = retention.KEEP):
+    """store holds the facts; without one, a new store is filled from the folder."""
+    d = _data(spark, folder)
+    if store is None:
+        store = Store(spark, fresh_location(spark, "store"))
+        jobs.ingest_into(store, d.ingest, d.facts)
+    return retention.retire_runs(store, fresh_location(spark, "archive"), d.fact_clock, namespace, keep)
+
+
 def ingest_throughput(spark, folder):
     """Always measures anew, over all records and into new tables."""
     d = FolderData(spark, folder)

@@ -8,7 +8,8 @@ side by side and switch a small pointer once a new version is complete, since
 a job cannot overwrite the folder it reads.
 
 Facts lie in folders by a hash of their run, so that a batch is compared only
-with stored facts of its own runs' folders.
+with stored facts of its own runs' folders. A retired run's facts are left out
+when facts are read, but their identities stay taken.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ CORRECTIONS_DDL = "namespace STRING, run_id STRING, event_id STRING, corrected_a
 WINDOW_COUNTS_DDL = "namespace STRING, run_id STRING, server_id STRING, window_end TIMESTAMP, sample_count BIGINT"
 METRICS_DDL = "sampled_at TIMESTAMP, metric STRING, labels MAP<STRING, STRING>, value DOUBLE"
 LEDGER_DDL = "batch_id STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, details MAP<STRING, STRING>"
+RETIRED_KEY = ["namespace", "run_id", "batch"]
 FACT_KEY = ["namespace", "run_id", "event_id"]
 COORDINATES = ["topic", "partition_id", "kafka_offset"]
 RUN_BUCKETS = 64
@@ -72,7 +74,16 @@ class Store:
 
     # Append-only tables.
     def facts(self) -> DataFrame:
-        return self._facts().drop("batch", "run_bucket")
+        return self.facts_by_batch().drop("batch")
+
+    def facts_by_batch(self) -> DataFrame:
+        """The facts of all runs that are not retired, with the batch that stored them."""
+        stored, retired = self._facts().drop("run_bucket"), self._load(self.path("retired"))
+        return stored if retired is None else stored.join(retired, RETIRED_KEY, "left_anti").select(*stored.columns)
+
+    def retire(self, runs: DataFrame) -> DataFrame:
+        """Leave out the facts that the given batches stored for the given runs; their files are not deleted."""
+        return self._append(runs.select(*RETIRED_KEY), "retired")
 
     def _facts(self) -> DataFrame:
         try:

@@ -93,10 +93,10 @@ def _problem(v: Column, rule: Column) -> Column:
 def contract_violations(wire: DataFrame) -> DataFrame:
     """One row per record rejected for its schema and place that breaks the contract.
 
-    wire holds checked wire rows, stored beforehand, as they are read several times. path is a JSON Pointer, empty for the whole body. problem is 'missing',
-    'unexpected', 'type' or 'value'. Nothing is reported within a faulty place, except for items of an
-    array of the wrong length. Without a known event type, neither the payload's fields nor a null or
-    absent player are judged.
+    wire holds checked wire rows, stored beforehand, as they are read several times. path is a JSON
+    Pointer, empty for the whole body. problem is 'missing', 'unexpected', 'type' or 'value'. Nothing is
+    reported within a faulty place, except for items of an array of the wrong length. Without a known event
+    type, neither the payload's fields nor a null or absent player are judged.
     """
     rules = rule_table(wire.sparkSession)
     doc = wire.where("reason = 'schema'").select(*COORDINATES, F.try_parse_json("body").alias("doc"))

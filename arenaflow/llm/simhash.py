@@ -70,7 +70,8 @@ def near_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     one = index.select("at", "bytes", F.col("node").alias("a"), F.col("simhash").alias("x"))
     two = index.select("at", "bytes", F.col("node").alias("b"), F.col("simhash").alias("y"))
     near = F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= max_distance
-    return one.join(two, ["at", "bytes"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    # Spark estimates the index by the size of prints, many times too small, and would broadcast it.
+    return one.join(two.hint("merge"), ["at", "bytes"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:

@@ -9,10 +9,10 @@ import pytest
 import tiktoken
 
 from arenaflow.llm import bpe, decontamination, language, licenses, sharding, simhash, sketches, token_store, warc
-from arenaflow.llm.graph import components
+from arenaflow.llm.graph import _to_smallest, components
 from arenaflow.llm.huffman import Code, code_lengths
 from arenaflow.llm.windows import shingles
-from arenaflow.session import fresh_location
+from arenaflow.session import fresh_location, stage
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -58,6 +58,17 @@ def test_every_pair_within_the_distance_is_found(spark):
     assert found == {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
 
 
+def test_the_fingerprint_index_is_never_broadcast(spark):
+    pairs = simhash.near_pairs(stage(spark.createDataFrame([(1, 1), (2, 3)], "node long, simhash long")), 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_the_smallest_neighbours_are_never_broadcast(spark):
+    tied = _to_smallest(stage(spark.createDataFrame([(2, 1), (3, 2), (2, 3)], "node long, other long")))
+    assert "Broadcast" not in tied._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, tied.select("node", "other", "least").collect())) == [(2, 1, 1), (2, 3, 1), (3, 2, 2)]
+
+
 def test_components_of_a_chain_a_star_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     found = dict(tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).distinct().collect())

@@ -108,7 +108,9 @@ def _join(anchors: DataFrame, blocks: DataFrame, count: int, scale: int, choose)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
                                                  ["anchor_id", "window", "other_id", "score"])
 
-    return map_batches(packs.join(blocks, "slice").select("anchors", "pack", "rows"), run, SCORES)
+    # A copy of the anchors for every slice is far more than Spark estimates, so it is never broadcast. With
+    # the blocks on the left, each meets all its anchors in a row and is indexed once.
+    return map_batches(blocks.join(packs.hint("merge"), "slice").select("anchors", "pack", "rows"), run, SCORES)
 
 
 def _together(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenaflow.llm import negatives
+from arenaflow.session import stage
 
 ROWS = "id long, label string, vector array<float>, score string"
 
@@ -44,6 +45,14 @@ def test_equals_brute_force(spark, monkeypatch, spread):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 10)
 
 
+def test_the_anchors_copies_for_all_slices_are_never_broadcast(spark):
+    anchors = spark.createDataFrame([(0, 1, [1.0], 0.0, [5])], "id long, label long, vector array<float>, floor double, windows array<long>")
+    anchors = stage(anchors)
+    blocks = spark.createDataFrame([(0, 0, b"")], "slice int, pack long, rows binary")
+    joined = negatives._join(anchors, stage(blocks), 3, 256, None)
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_usable_vector_gives_no_rows(spark):
     rows = spark.createDataFrame([(0, "a", None, None)], ROWS)
     assert negatives.hard_negatives(rows, F.col("id") % 10 == 0).collect() == []

@@ -16,7 +16,8 @@ def _to_smallest(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
     copies = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = links.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(SALTS)).cast("int"))
-    return salted.join(copies, ["node", "salt"]).drop("salt")
+    # The copies are many times what Spark estimates, so they are never broadcast.
+    return salted.join(copies.hint("merge"), ["node", "salt"]).drop("salt")
 
 
 def components(links: DataFrame) -> DataFrame:

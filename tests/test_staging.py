@@ -18,3 +18,13 @@ def test_large_type_gets_several_files(spark):
         spark.conf.unset(name)
     files = [f for f in staged.inputFiles() if "event_type=server_sample" in f]
     assert len(files) > 1 and staged.count() == 200_000
+
+
+def test_facts_are_laid_out_where_they_are(spark, capsys):
+    rows = spark.range(1000).select(F.concat(F.lit("t"), F.col("id") % 3).alias("event_type"), "id")
+    by_event_type(rows).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Sort" not in plan
+    staged = stage(by_event_type(rows), "facts", partition_by=["event_type"])
+    assert staged.columns == ["id", "event_type"] and sorted(map(tuple, staged.collect())) == sorted((i, f"t{i % 3}") for i in range(1000))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", "0") == "0"

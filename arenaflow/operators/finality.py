@@ -12,10 +12,13 @@ from arenaflow.operators.ingest import ARRIVAL_ORDER
 
 
 def rejected_identities(wire: DataFrame) -> DataFrame:
-    """Identity and reason of the earliest rejected record that still tells both its run and its event."""
+    """Identity and reason of the earliest rejected record that still tells both its run and its event.
+
+    Rejected records are found by a comparison, since Spark may test for NULL last, after it has parsed every body.
+    """
     body = J.parse(F.col("body"))
     run, event = J.get(body, "$.run_id"), J.get(body, "$.event_id")
-    named = wire.where("reason is not null").select(
+    named = wire.where("reason <> ''").select(
         "namespace", F.when(J.is_string(run), J.as_string(run)).alias("run_id"), F.when(J.is_string(event), J.as_string(event)).alias("event_id"),
         F.struct(*ARRIVAL_ORDER, "reason").alias("record")).where("run_id is not null and event_id is not null")
     return named.groupBy(*ID).agg(F.min("record")["reason"].alias("reject_reason"))

@@ -2,7 +2,9 @@
 
 import json
 
-from arenaflow.operators.finality import explain_provisional
+from pyspark.sql import functions as F
+
+from arenaflow.operators.finality import explain_provisional, rejected_identities
 from arenaflow.operators.ingest import ingest
 from arenaflow.plans.warehouse import Warehouse
 from arenaflow.session import stage
@@ -38,3 +40,12 @@ def test_every_cause(spark):
         "g1": ("pending_late", None), "g2": ("missing", None), "g3": ("misplaced", None), "g4": ("rejected", "schema"),
         "g5": ("rejected", "schema"), "extra": ("undeclared", None)}
     assert len(found) == 6 and {(r["run_id"], r["match_id"]) for r in found} == {("r1", "m1")}
+
+
+def test_only_rejected_bodies_are_read(spark):
+    feed = Feed().send(event("match_started", 1, 0, {"alive": 2}, event_id="good"), 1)
+    feed.send(event("match_started", 2, 1, {"alive": 0}, event_id="bad"), 2)
+    wire = ingest(feed.frame(spark), as_of=at(60), stage=stage).wire
+    guarded = F.when(F.col("reason").isNull(), F.concat("body", F.lit("!")).cast("int").cast("string")).otherwise(F.col("body"))
+    found = rejected_identities(wire.withColumn("body", guarded)).collect()  # the cast fails for every accepted body
+    assert [(r["event_id"], r["reject_reason"]) for r in found] == [("bad", "schema")]
